@@ -130,7 +130,7 @@ def reject_reason(raw: Column, text: Column, trimmed: Column) -> Column:
     )
     missing = F.lit(False)
     for name in OBSERVATION_FIELDS:
-        field = F.try_variant_get(v, f"$.{name}")
+        field = F.try_variant_get(v, f"$.{name}", "variant")
         missing = missing | field.isNull() | F.is_variant_null(field)
     return (
         F.when(raw.isNull() | (F.length(raw) == 0), F.lit(REASON_EMPTY))
