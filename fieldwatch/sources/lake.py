@@ -21,13 +21,13 @@ from fieldwatch.schema import OBSERVATION, OBSERVATION_FIELDS
 DATE_LAKE = T.StructType(OBSERVATION.fields + [T.StructField("date", T.DateType())])
 
 
-def write_date_lake(obs: DataFrame, root: str, mode: str = "append") -> None:
-    """Write observations partitioned by UTC event date.
+def write_date_lake(obs: DataFrame, root: str, mode: str = "append", extra: tuple[str, ...] = ()) -> None:
+    """Write observations (and any ``extra`` columns) partitioned by UTC event date.
 
     Rows are sorted by date within each task (no shuffle), so every task writes at
     most one open file at a time and one file per date it holds.
     """
-    dated = obs.select(*OBSERVATION_FIELDS).withColumn("date", utc_date("timestamp"))
+    dated = obs.select(*OBSERVATION_FIELDS, *extra).withColumn("date", utc_date("timestamp"))
     dated.sortWithinPartitions("date").write.mode(mode).partitionBy("date").parquet(root)
 
 
