@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldwatch.operators import geo, reports, stats, temporal
+from fieldwatch.operators import clusters, forecast, geo, reports, stats, temporal
 from fieldwatch.sources.tables import read_lake_table
 
 
@@ -196,3 +196,13 @@ def correlations(spark: SparkSession, root: str) -> DataFrame:
     """Pearson r between each pair of latitude, longitude and injury score."""
     return stats.correlations(lake(spark, root), ["latitude", "longitude", "injuryIndex"])
 
+
+
+def density_hotspot_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Connected clusters of dense one-degree squares, for rescue planning."""
+    return clusters.hotspot_clusters(lake(spark, root))
+
+
+def injury_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day trend forecast of sightings and injury scores per type and quadrant."""
+    return forecast.trend_forecast(lake(spark, root))
