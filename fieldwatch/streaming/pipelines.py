@@ -5,9 +5,12 @@ query has a checkpoint, so a restart resumes from the last committed micro-batch
 Sinks written from ``foreachBatch`` are keyed by batch id and overwritten on replay,
 which makes a replayed micro-batch add nothing.
 
-Captured topics can hold the same record (partition, offset) twice; the micro-batch
-sinks drop such copies within each batch. A live Kafka source delivers each offset
-once per checkpointed query.
+Captured topics can hold the same record (partition, offset) twice, possibly in
+different micro-batches. The micro-batch sinks drop copies within a batch, and record
+the (partition, offset) keys each batch handled in a ``seen`` table; a later batch
+skips keys an earlier batch already handled. That lookup reads only the offset range
+of the batch's own partitions, which Parquet statistics narrow to a few row groups
+when batches cover contiguous offsets, as they do on a live topic.
 """
 
 from __future__ import annotations
@@ -40,6 +43,37 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def drop_seen(batch: DataFrame, seen_root: str, batch_id: int) -> DataFrame:
+    """Records of ``batch`` that no earlier micro-batch handled.
+
+    The batch's offset range per topic partition (one row per partition, a bounded
+    list) becomes a filter that Parquet pushes down into the seen table.
+    """
+    spark = batch.sparkSession
+    if not path_exists(spark, seen_root):
+        return batch
+    ranges = batch.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+    if not ranges:
+        return batch
+    cond = None
+    for r in ranges:
+        c = (F.col("partition") == F.lit(r["partition"])) & F.col("offset").between(r["lo"], r["hi"])
+        cond = c if cond is None else cond | c
+    seen = (
+        spark.read.parquet(seen_root)
+        .where((F.col("batch_id") != F.lit(batch_id)) & cond)
+        .select("partition", "offset")
+    )
+    return batch.join(seen, RECORD_KEY, "left_anti")
+
+
+def mark_seen(batch: DataFrame, seen_root: str, batch_id: int) -> None:
+    """Record the (partition, offset) keys a micro-batch handled."""
+    batch.select("partition", "offset").write.mode("overwrite").parquet(
+        os.path.join(seen_root, f"batch_id={batch_id}")
+    )
+
+
 def _start(df: DataFrame, checkpoint: str, trigger: Trigger, handler: Callable[[DataFrame, int], None]) -> StreamingQuery:
     return (
         df.writeStream.foreachBatch(handler)
@@ -69,9 +103,11 @@ def start_alerts(
     """
     parsed = parse_records(stream, keep=("key", "value"))
 
+    seen_root = os.path.join(out, "seen")
+
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
-        batch = batch_df.dropDuplicates(RECORD_KEY).persist()
+        batch = drop_seen(batch_df.dropDuplicates(RECORD_KEY), seen_root, batch_id).persist()
         part = f"batch_id={batch_id}"
         batch.where(~F.col("accepted")).select("partition", "offset", "key", "value", "reason").write.mode(
             "overwrite"
@@ -90,6 +126,7 @@ def start_alerts(
             alerts = spark.read.parquet(alerts_path)
             outcomes = delivery.outbox_rows(delivery.deliver(alerts, sender), batch_id).drop("batch_id")
             outcomes.write.mode("overwrite").parquet(outbox_path)
+        mark_seen(batch, seen_root, batch_id)
         batch.unpersist()
 
     return _start(parsed, checkpoint, trigger or {"processingTime": "1 second"}, handle)
@@ -126,9 +163,10 @@ def start_archive(
     """
     parsed = parse_records(stream, keep=("key", "value"))
     writer = writer_id(checkpoint)
+    seen_root = os.path.join(checkpoint, "seen")
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        batch = batch_df.dropDuplicates(RECORD_KEY).persist()
+        batch = drop_seen(batch_df.dropDuplicates(RECORD_KEY), seen_root, batch_id).persist()
         if rejects_root:
             batch.where(~F.col("accepted")).select("partition", "offset", "key", "value", "reason").write.mode(
                 "overwrite"
@@ -137,6 +175,7 @@ def start_archive(
         bounds = valid.agg(F.min("timestamp"), F.max("timestamp"), F.count(F.lit(1))).first()
         if bounds[2] > 0:
             lake_io.write_batch(valid, lake_root, f"{writer}-{batch_id}", bounds[0], bounds[1])
+        mark_seen(batch, seen_root, batch_id)
         batch.unpersist()
 
     return _start(parsed, checkpoint, trigger or {"processingTime": "5 seconds"}, handle)
