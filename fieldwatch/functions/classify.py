@@ -50,13 +50,20 @@ def severity(score: str | Column = "injuryIndex", contiguous: bool = False) -> C
 
 
 def is_alert(score: str | Column = "injuryIndex", threshold: float = ALERT_THRESHOLD) -> Column:
-    """True when a score is strictly above the threshold; false for null and NaN.
+    """True when a score is strictly above the threshold; false for NaN, null for null.
 
     Spark SQL orders NaN above every number, so the NaN guard is required for the
-    comparison to behave like an IEEE one.
+    comparison to behave like an IEEE one. The plain comparison is kept so that a
+    filter on it is pushed down into the Parquet scan; filters and ``count_if`` both
+    treat null as not alerting.
     """
     x = _col(score)
-    return F.coalesce((x > F.lit(threshold)) & ~F.isnan(x), F.lit(False))
+    return (x > F.lit(threshold)) & ~F.isnan(x)
+
+
+def alert_flag(score: str | Column = "injuryIndex", threshold: float = ALERT_THRESHOLD) -> Column:
+    """``is_alert`` as a column value: never null."""
+    return F.coalesce(is_alert(score, threshold), F.lit(False))
 
 
 def season(month: Column) -> Column:
