@@ -21,7 +21,7 @@ missing field from a wrongly typed one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwatch.schema import OBSERVATION_FIELDS
@@ -71,20 +71,9 @@ def _present(v: Column) -> Column:
     return v.isNotNull() & ~F.is_variant_null(v)
 
 
-def parse_message(value: str | Column = "value") -> Column:
-    """Parse a binary or string message value into a struct.
-
-    Fields: ``accepted`` (boolean), ``reason`` (null when accepted), and the six
-    observation fields (all null unless accepted).
-    """
-    raw = _col(value)
-    text = value_text(raw)
-    trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
-    first = trimmed.substr(1, 1)
-    last = F.right(trimmed, F.lit(1))
-    j = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
+def _accepted(raw: Column, text: Column, first: Column, last: Column, j: Column) -> Column:
     id_type = F.schema_of_variant(j["id"])
-    accepted = (
+    ok = (
         raw.isNotNull()
         & (F.length(raw) > 0)
         & text.isNotNull()
@@ -100,21 +89,73 @@ def parse_message(value: str | Column = "value") -> Column:
         & _present(j["animalType"])
         & (F.schema_of_variant(j["animalType"]) == F.lit("STRING"))
     )
-    accepted = F.coalesce(accepted, F.lit(False))
+    return F.coalesce(ok, F.lit(False))
 
+
+def _fields(accepted: Column, j: Column) -> list[Column]:
     def keep(c: Column) -> Column:
         return F.when(accepted, c)
 
-    return F.struct(
-        accepted.alias("accepted"),
-        F.when(~accepted, reject_reason(raw, text, trimmed)).alias("reason"),
+    return [
         keep(F.variant_get(j["id"], "$", "string")).alias("id"),
         keep(j["timestamp"]).alias("timestamp"),
         keep(j["latitude"]).alias("latitude"),
         keep(j["longitude"]).alias("longitude"),
         keep(j["injuryIndex"]).alias("injuryIndex"),
         keep(F.variant_get(j["animalType"], "$", "string")).alias("animalType"),
+    ]
+
+
+def parse_message(value: str | Column = "value") -> Column:
+    """Parse a binary or string message value into a struct (single expression form).
+
+    Fields: ``accepted`` (boolean), ``reason`` (null when accepted), and the six
+    observation fields (all null unless accepted). ``with_parsed`` gives the same
+    columns from staged projections, which evaluates the JSON parse once per row.
+    """
+    raw = _col(value)
+    text = value_text(raw)
+    trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
+    first = trimmed.substr(1, 1)
+    last = F.right(trimmed, F.lit(1))
+    j = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    accepted = _accepted(raw, text, first, last, j)
+    return F.struct(
+        accepted.alias("accepted"),
+        F.when(~accepted, reject_reason(raw, text, trimmed)).alias("reason"),
+        *_fields(accepted, j),
+    )
+
+
+def with_parsed(df: DataFrame, value: str = "value", keep_value: bool = False) -> DataFrame:
+    """Add ``accepted``, ``reason`` and the six observation fields parsed from ``value``.
+
+    The parse is split into projections (text, then JSON, then the verdict, then the
+    fields) so that the JSON text is parsed once per row and the verdict computed once,
+    however many output columns read them. Works on batch and streaming DataFrames.
+    """
+    base = df.columns
+    staged = df.withColumn("_text", value_text(value)).withColumn(
+        "_trimmed", F.btrim(F.col("_text"), F.lit(JSON_WHITESPACE))
+    )
+    staged = staged.select(
+        "*",
+        F.from_json(F.col("_text"), _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_j"),
+        F.col("_trimmed").substr(1, 1).alias("_first"),
+        F.right(F.col("_trimmed"), F.lit(1)).alias("_last"),
+    )
+    raw, j = F.col(value), F.col("_j")
+    staged = staged.select(
+        "*", _accepted(raw, F.col("_text"), F.col("_first"), F.col("_last"), j).alias("accepted")
+    )
+    accepted = F.col("accepted")
+    out = staged.select(
+        *base,
+        "accepted",
+        F.when(~accepted, reject_reason(raw, F.col("_text"), F.col("_trimmed"))).alias("reason"),
+        *_fields(accepted, j),
     )
+    return out if keep_value or value not in base else out.drop(value)
 
 
 def reject_reason(raw: Column, text: Column, trimmed: Column) -> Column:

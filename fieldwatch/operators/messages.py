@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fieldwatch.functions.classify import is_alert
 from fieldwatch.functions.text import audit_line
 from fieldwatch.functions.timeparts import timestamp_epoch_seconds, timestamp_utc_date
-from fieldwatch.functions.wire import parse_message, value_text
+from fieldwatch.functions.wire import value_text, with_parsed
 from fieldwatch.operators.stats import approx_distinct
 from fieldwatch.schema import OBSERVATION_FIELDS
 
@@ -32,17 +32,11 @@ def parse_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``keep`` names extra envelope columns to carry along (for example ``key``).
     Works on batch and streaming DataFrames alike.
     """
-    parsed = records.select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("record_time"),
-        *keep,
-        parse_message("value").alias("_m"),
-    )
-    return parsed.select(
-        "partition", "offset", "record_time", *keep, "_m.accepted", "_m.reason",
-        *[F.col(f"_m.{f}").alias(f) for f in OBSERVATION_FIELDS],
+    envelope = records.select(
+        "partition", "offset", F.col("timestamp").alias("record_time"), *keep,
+        *([] if "value" in keep else ["value"]),
     )
+    return with_parsed(envelope, "value", keep_value="value" in keep)
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
@@ -63,10 +57,9 @@ def quarantine(records: DataFrame) -> DataFrame:
 
 def rejects(records: DataFrame) -> DataFrame:
     """Rejected records with their raw key and value, for a reject sink."""
-    parsed = records.select(
-        "partition", "offset", "key", "value", parse_message("value").alias("_m")
-    ).where(~F.col("_m.accepted"))
-    return distinct_records(parsed.select("partition", "offset", "key", "value", F.col("_m.reason").alias("reason")))
+    parsed = with_parsed(records.select("partition", "offset", "key", "value"), keep_value=True)
+    rejected = parsed.where(~F.col("accepted")).select("partition", "offset", "key", "value", "reason")
+    return distinct_records(rejected)
 
 
 def valid_observations(records: DataFrame) -> DataFrame:

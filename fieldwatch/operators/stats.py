@@ -169,25 +169,28 @@ def approx_distinct(
     keys: list[str],
     items: list[Column],
     name: str,
-    rsd: float = 0.005,
+    lg_config_k: int = 16,
     exact_below: int = 1_000,
 ) -> DataFrame:
     """Estimated distinct count of ``items`` per group, exact for small counts.
 
-    HyperLogLog++ (``approx_count_distinct``) keeps fixed-size registers per group and
-    merges them across tasks. Groups whose estimate is below ``exact_below`` are then
-    counted exactly: their rows are reduced to distinct (group, item) pairs in a partial
-    aggregate, so the exact pass moves at most groups x ``exact_below`` rows per task.
+    A DataSketches HLL sketch (``hll_sketch_agg``) per group is built in each task and
+    merged across tasks; with ``lg_config_k = 16`` its relative standard error is about
+    0.4 %. Several item columns are first combined into one 64-bit hash. Groups whose
+    estimate is below ``exact_below`` are then counted exactly: their rows are reduced
+    to distinct (group, item) pairs in a partial aggregate, so the exact pass moves at
+    most groups x ``exact_below`` rows per task.
     """
-    item = F.struct(*items) if len(items) > 1 else items[0]
+    item = F.xxhash64(*items) if len(items) > 1 else items[0]
     est = df.groupBy(*keys).agg(
-        F.approx_count_distinct(item, rsd).alias("_est"), F.count(F.lit(1)).alias("rows")
+        F.hll_sketch_estimate(F.hll_sketch_agg(item, lg_config_k)).alias("_est"),
+        F.count(F.lit(1)).alias("rows"),
     )
     small = est.where(F.col("_est") < exact_below).select(*keys)
     exact = (
         df.join(small, keys, "left_semi")
         .groupBy(*keys)
-        .agg(F.count_distinct(item).alias("_exact"))
+        .agg(F.count_distinct(F.struct(*items)).alias("_exact"))
     )
     out = est.join(exact, keys, "left")
     return out.select(
