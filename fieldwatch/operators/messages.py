@@ -26,6 +26,24 @@ def decode_envelope(records: DataFrame) -> DataFrame:
     return records.select(F.col("key").cast("string").alias("key"), value_text("value").alias("value"))
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores before CPU-heavy parsing, if it is narrower.
+
+    A scan yields one task per file split; a small topic capture (one Parquet row group)
+    would be parsed by a single task. When there are fewer splits than cores, the
+    already-pruned rows are hash-partitioned on the record key (partition, offset):
+    the de-duplication that follows the parse then finds its rows already clustered
+    and plans no second shuffle. Large inputs have far more splits than cores and are
+    left alone, as are streams.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *RECORD_KEY)
+    return df
+
+
 def parse_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse every record: partition, offset, record_time, accepted, reason, six fields.
 
@@ -36,7 +54,7 @@ def parse_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "partition", "offset", F.col("timestamp").alias("record_time"), *keep,
         *([] if "value" in keep else ["value"]),
     )
-    return with_parsed(envelope, "value", keep_value="value" in keep)
+    return with_parsed(spread_for_parsing(envelope), "value", keep_value="value" in keep)
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
@@ -57,7 +75,7 @@ def quarantine(records: DataFrame) -> DataFrame:
 
 def rejects(records: DataFrame) -> DataFrame:
     """Rejected records with their raw key and value, for a reject sink."""
-    parsed = with_parsed(records.select("partition", "offset", "key", "value"), keep_value=True)
+    parsed = with_parsed(spread_for_parsing(records.select("partition", "offset", "key", "value")), keep_value=True)
     rejected = parsed.where(~F.col("accepted")).select("partition", "offset", "key", "value", "reason")
     return distinct_records(rejected)
 

@@ -252,11 +252,25 @@ def domain_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Split topic records into observations and rejects; rejects go to a reject sink."""
-    records = read_messages(spark, root)
-    out = new_work_dir(spark, "rejects")
-    messages.rejects(records).write.parquet(out)
-    return messages.quarantine(records)
+    """Split topic records into observations and rejects; rejects go to a reject sink.
+
+    The records are parsed once: the split is written with the raw key and value kept
+    for rejects only, the reject sink is cut from that table, and the split is returned
+    read back without the payload.
+    """
+    parsed = messages.parse_records(read_messages(spark, root), keep=("key", "value"))
+    split = messages.distinct_records(parsed).select(
+        "partition", "offset", "accepted", "reason", *OBSERVATION_FIELDS,
+        F.when(~F.col("accepted"), F.col("key")).alias("key"),
+        F.when(~F.col("accepted"), F.col("value")).alias("value"),
+    )
+    work = new_work_dir(spark, "quarantine")
+    split.write.parquet(os.path.join(work, "split"))
+    written = spark.read.parquet(os.path.join(work, "split"))
+    written.where(~F.col("accepted")).select("partition", "offset", "key", "value", "reason").write.parquet(
+        os.path.join(work, "rejects")
+    )
+    return written.select("partition", "offset", "accepted", "reason", *OBSERVATION_FIELDS)
 
 
 def reconcile_topic_lake(spark: SparkSession, root: str) -> DataFrame:
