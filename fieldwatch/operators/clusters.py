@@ -40,11 +40,13 @@ def cell_counts(obs: DataFrame, cell: float) -> DataFrame:
 
 
 def dense_cells(cells: DataFrame, min_count: int, factor: float) -> DataFrame:
-    """Squares holding at least ``min_count`` and ``factor`` x the mean occupancy."""
-    mean = F.avg("n").over(Window.partitionBy())
-    return cells.withColumn("_mean", mean).where(
-        (F.col("n") >= min_count) & (F.col("n") >= F.col("_mean") * F.lit(float(factor)))
-    ).drop("_mean")
+    """Squares holding at least ``min_count`` and ``factor`` x the mean occupancy.
+
+    The mean is one scalar from a global aggregate, compared as a literal, so the
+    filter runs in every task instead of gathering the squares into one.
+    """
+    mean = cells.agg(F.avg("n")).first()[0] or 0.0
+    return cells.where((F.col("n") >= min_count) & (F.col("n") >= F.lit(float(mean) * float(factor))))
 
 
 def connected_labels(dense: DataFrame, max_rounds: int = 1000) -> DataFrame:

@@ -86,14 +86,14 @@ def compute_reports(obs: DataFrame) -> dict[str, DataFrame]:
 
 
 def run_reports(obs: DataFrame, out: str, mode: str = "overwrite") -> dict[str, str]:
-    """Write the six reports as CSV directories ``<out>/<name>.csv``; return the paths.
+    """Write the six reports as CSV directories ``<out>/<name>``; return the paths.
 
     Small reports are written as one ordered file; density keeps its distributed,
     range-partitioned sort, whose part files are in order. Any failure stops the run.
     """
     paths = {}
     for name, report in compute_reports(obs).items():
-        path = os.path.join(out, f"{name}.csv")
+        path = os.path.join(out, name)
         write_report(report if name == "animalDensity" else report.coalesce(1), path, mode=mode)
         paths[name] = path
     return paths

@@ -24,11 +24,12 @@ DATE_LAKE = T.StructType(OBSERVATION.fields + [T.StructField("date", T.DateType(
 def write_date_lake(obs: DataFrame, root: str, mode: str = "append", extra: tuple[str, ...] = ()) -> None:
     """Write observations (and any ``extra`` columns) partitioned by UTC event date.
 
-    Rows are sorted by date within each task (no shuffle), so every task writes at
-    most one open file at a time and one file per date it holds.
+    The ``rebalance`` hint on the date lets adaptive execution cluster each date's rows
+    into few well-sized files, split a hot date over several tasks and merge small
+    ones, instead of every task writing a small file for every date it holds.
     """
     dated = obs.select(*OBSERVATION_FIELDS, *extra).withColumn("date", utc_date("timestamp"))
-    dated.sortWithinPartitions("date").write.mode(mode).partitionBy("date").parquet(root)
+    dated.hint("rebalance", "date").write.mode(mode).partitionBy("date").parquet(root)
 
 
 def read_date_lake(spark: SparkSession, root: str) -> DataFrame:
