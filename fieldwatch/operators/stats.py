@@ -62,20 +62,35 @@ def exact_quantile(
         F.count(F.lit(1)).alias("n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     )
     ranks = _state_ranks(counts, keys, q)
-    # open state: per (group, rank): value range [lo, hi] and rows below lo
+    # per (group, rank): value range [lo, hi] holding the rank, rows below lo, rows in range
     state = ranks.join(counts.drop("n"), keys).select(
-        *keys, "rank", F.col("_lo").alias("lo"), F.col("_hi").alias("hi"), F.lit(0).cast("long").alias("below")
+        *keys, "rank", F.col("_lo").alias("lo"), F.col("_hi").alias("hi"),
+        F.lit(0).cast("long").alias("below"), F.col("n").alias("c"),
     )
     checkpoint_root(df.sparkSession)
-    state = state.checkpoint(eager=True)
     settled: DataFrame | None = None
     for _ in range(max_passes):
-        open_state = state
+        state = state.checkpoint(eager=True)
+        single = (F.col("lo") == F.col("hi")) | F.isnan(F.col("lo"))
+        done_now = state.where(single).select(*keys, "rank", F.col("lo").alias("_value"))
+        small = state.where(~single & (F.col("c") <= finish_rows))
+        if not small.isEmpty():
+            rows = data.join(small, keys).where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
+            position = (
+                F.col("below")
+                + F.row_number().over(Window.partitionBy(*keys, "rank").orderBy("_v"))
+                - F.lit(1)
+            )
+            ranked = rows.withColumn("_pos", position)
+            done_now = done_now.unionByName(
+                ranked.where(F.col("_pos") == F.col("rank")).select(*keys, "rank", F.col("_v").alias("_value"))
+            )
+        done_now = done_now.checkpoint(eager=True)
+        settled = done_now if settled is None else settled.unionByName(done_now)
+        open_state = state.where(~single & (F.col("c") > finish_rows)).drop("c")
         if open_state.isEmpty():
             break
-        joined = data.join(open_state, keys).where(
-            (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))
-        )
+        joined = data.join(open_state, keys).where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
         width = F.col("hi") - F.col("lo")
         raw_b = F.floor((F.col("_v") - F.col("lo")) / width * F.lit(float(buckets)))
         bucket = F.when(width > 0, F.least(raw_b, F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
@@ -84,7 +99,7 @@ def exact_quantile(
         )
         w = Window.partitionBy(*keys, "rank").orderBy("b")
         hist = hist.withColumn("cum", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        hit = hist.where(
+        state = hist.where(
             (F.col("below") + F.col("cum") - F.col("c") <= F.col("rank"))
             & (F.col("rank") < F.col("below") + F.col("cum"))
         ).select(
@@ -93,28 +108,8 @@ def exact_quantile(
             F.col("bmin").alias("lo"),
             F.col("bmax").alias("hi"),
             (F.col("below") + F.col("cum") - F.col("c")).alias("below"),
-            F.col("c"),
+            "c",
         )
-        hit = hit.checkpoint(eager=True)
-        one_value = hit.where((F.col("lo") == F.col("hi")) | F.isnan(F.col("lo")))
-        small = hit.where(~((F.col("lo") == F.col("hi")) | F.isnan(F.col("lo"))) & (F.col("c") <= finish_rows))
-        done_now = one_value.select(*keys, "rank", F.col("lo").alias("_value"))
-        if not small.isEmpty():
-            rows = data.join(small, keys).where(
-                (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))
-            )
-            ordered = rows.withColumn(
-                "_pos",
-                F.col("below")
-                + F.row_number().over(Window.partitionBy(*keys, "rank").orderBy("_v"))
-                - F.lit(1),
-            )
-            done_now = done_now.unionByName(
-                ordered.where(F.col("_pos") == F.col("rank")).select(*keys, "rank", F.col("_v").alias("_value"))
-            )
-        done_now = done_now.checkpoint(eager=True)
-        settled = done_now if settled is None else settled.unionByName(done_now)
-        state = hit.where(~((F.col("lo") == F.col("hi")) | F.isnan(F.col("lo"))) & (F.col("c") > finish_rows)).drop("c")
     else:
         raise RuntimeError("exact_quantile did not converge")
     if settled is None:
@@ -179,14 +174,17 @@ def approx_distinct(
     0.4 %. Several item columns are first combined into one 64-bit hash. Groups whose
     estimate is below ``exact_below`` are then counted exactly: their rows are reduced
     to distinct (group, item) pairs in a partial aggregate, so the exact pass moves at
-    most groups x ``exact_below`` rows per task.
+    most groups x ``exact_below`` rows per task. The estimates (one row per group) are
+    cached and checked first: when no group is small, the data is read once.
     """
     item = F.xxhash64(*items) if len(items) > 1 else items[0]
     est = df.groupBy(*keys).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(item, lg_config_k)).alias("_est"),
         F.count(F.lit(1)).alias("rows"),
-    )
+    ).cache()
     small = est.where(F.col("_est") < exact_below).select(*keys)
+    if small.isEmpty():
+        return est.select(*keys, F.col("_est").cast("long").alias(name), "rows")
     exact = (
         df.join(small, keys, "left_semi")
         .groupBy(*keys)
