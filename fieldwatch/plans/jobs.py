@@ -52,8 +52,8 @@ def lake_write_read(spark: SparkSession, root: str) -> DataFrame:
 def report_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Write the per-type count report as CSV (overwriting) and read it back typed."""
     out = os.path.join(new_work_dir(spark, "reports"), "animaltype.csv")
-    report = reports.count_by_type(_observations(spark, root))
-    write_report(report.coalesce(1), out, mode="overwrite")
+    report = reports.count_by_type(_observations(spark, root)).coalesce(1)
+    write_report(report, out, mode="overwrite")
     return read_report(spark, out, REPORT_SCHEMAS["animaltype"])
 
 
@@ -85,11 +85,13 @@ def compute_reports(obs: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def run_reports(obs: DataFrame, out: str, mode: str = "overwrite") -> dict[str, str]:
+def run_reports(obs: DataFrame, out: str, mode: str = "errorifexists") -> dict[str, str]:
     """Write the six reports as CSV directories ``<out>/<name>``; return the paths.
 
     Small reports are written as one ordered file; density keeps its distributed,
     range-partitioned sort, whose part files are in order. Any failure stops the run.
+    ``mode="overwrite"`` replaces earlier reports in a folder the caller owns; the
+    default refuses to touch existing output.
     """
     paths = {}
     for name, report in compute_reports(obs).items():
@@ -102,7 +104,7 @@ def run_reports(obs: DataFrame, out: str, mode: str = "overwrite") -> dict[str,
 def lake_reports(spark: SparkSession, root: str) -> DataFrame:
     """Compute and write the six lake reports; one row per report with its row count."""
     out = new_work_dir(spark, "lake-reports")
-    paths = run_reports(_observations(spark, root), out)
+    paths = run_reports(_observations(spark, root), out, mode="overwrite")
     counts = [
         (name, read_report(spark, path, REPORT_SCHEMAS[name]).count()) for name, path in paths.items()
     ]

@@ -24,8 +24,12 @@ _TEXT_SAFE = {
 }
 
 
-def write_report(report: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a report as a CSV directory with a header (replacing it by default)."""
+def write_report(report: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a report as a CSV directory with a header.
+
+    By default an existing directory is an error; ``mode="overwrite"`` replaces the
+    report (never appends to it) and is meant for folders the calling job owns.
+    """
     report.write.mode(mode).options(**_TEXT_SAFE).csv(path)
 
 

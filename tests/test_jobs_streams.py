@@ -43,7 +43,7 @@ def test_csv_report_keeps_text_exactly(spark, scratch):
     report = reports.count_by_type(df)
     path = os.path.join(scratch, "animaltype.csv")
     write_report(report, path)
-    write_report(report, path)  # a rerun replaces, never appends
+    write_report(report, path, mode="overwrite")  # a rerun replaces, never appends
     back = read_report(spark, path, REPORT_SCHEMAS["animaltype"])
     assert sorted(tuple(r) for r in back.collect()) == sorted((n, len(n) + 1) for n in names)
     assert dict(back.dtypes)["count"] == "bigint"
@@ -53,7 +53,7 @@ def test_lake_reports_rerun_and_match_direct(spark, data_root, scratch):
     root = os.path.join(data_root, "sf0.01")
     obs = spark.read.parquet(os.path.join(root, "sighting_lake.parquet"))
     paths = jobs.run_reports(obs, scratch)
-    jobs.run_reports(obs, scratch)
+    jobs.run_reports(obs, scratch, mode="overwrite")
     direct = {
         "animaltype": reports.count_by_type(obs),
         "avgInjury": reports.avg_injury_by_type(obs),
