@@ -185,28 +185,40 @@ def start_archive(
 
 
 def start_live_type_counts(
-    stream: DataFrame, table: str, checkpoint: str, dedup_delay: str = "7 days", trigger: Trigger | None = None
+    stream: DataFrame, table: str, checkpoint: str, trigger: Trigger | None = None
 ) -> StreamingQuery:
-    """Running count of valid sightings per animal type, rewritten as a table each batch.
+    """Running count of valid sightings per animal type, refreshed every micro-batch.
 
-    Copies of a record (same partition and offset) are dropped with state kept for
-    ``dedup_delay`` of topic time; the counts live in the aggregation state, so a
-    restart from the checkpoint neither double counts nor loses rows.
+    Each batch counts its new valid records per type (copies of a record counted once,
+    across batches too) into ``table/deltas/batch_id=<n>``, then writes the running
+    totals, the sum of all deltas so far, as the snapshot ``table/totals/batch_id=<n>``.
+    A replayed batch rewrites its own delta and snapshot, so a restart neither double
+    counts nor loses rows; ``read_live_counts`` returns the newest snapshot.
     """
-    valid = parse_records(stream).where(F.col("accepted"))
-    deduped = valid.withWatermark("record_time", dedup_delay).dropDuplicatesWithinWatermark(RECORD_KEY)
-    counts = deduped.groupBy("animalType").agg(F.count(F.lit(1)).alias("count"))
+    parsed = parse_records(stream)
+    seen_root = os.path.join(checkpoint, "seen")
+    deltas_root = os.path.join(table, "deltas")
+    totals_root = os.path.join(table, "totals")
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        batch_df.write.mode("overwrite").parquet(table)
+        spark = batch_df.sparkSession
+        batch = drop_seen(batch_df.dropDuplicates(RECORD_KEY), seen_root, batch_id).persist()
+        delta = batch.where(F.col("accepted")).groupBy("animalType").agg(F.count(F.lit(1)).alias("count"))
+        delta.write.mode("overwrite").parquet(os.path.join(deltas_root, f"batch_id={batch_id}"))
+        deltas = spark.read.parquet(deltas_root).where(F.col("batch_id") <= batch_id)
+        totals = deltas.groupBy("animalType").agg(F.sum("count").cast("long").alias("count"))
+        totals.coalesce(1).write.mode("overwrite").parquet(os.path.join(totals_root, f"batch_id={batch_id}"))
+        mark_seen(batch, seen_root, batch_id)
+        batch.unpersist()
 
-    return (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"processingTime": "5 seconds"}))
-        .start()
-    )
+    return _start(parsed, checkpoint, trigger or {"processingTime": "5 seconds"}, handle)
+
+
+def read_live_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The newest running totals written by ``start_live_type_counts``."""
+    snapshots = spark.read.parquet(os.path.join(table, "totals"))
+    latest = snapshots.agg(F.max("batch_id")).first()[0]
+    return snapshots.where(F.col("batch_id") == F.lit(latest)).select("animalType", "count")
 
 
 # ------------------------------------------------------------------------- dedup by id

@@ -230,3 +230,18 @@ def test_windowed_alert_counts_close_windows(spark, data_root):
     closed = {h: n for h, n in per_hour.items() if (h + 1) * 3600 <= latest - 3 * 86400}
     got_map = {int(r.window_start.timestamp()) // 3600: r.alerts for r in got}
     assert {h: got_map.get(h) for h in closed} == closed
+
+
+def test_live_counts_over_a_replay_in_several_batches(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    work = tempfile.mkdtemp(prefix="live-")
+    flat = _stage_topic(spark, root, os.path.join(work, "topic"), 3)
+    table, ckpt = os.path.join(work, "counts"), os.path.join(work, "ckpt")
+    for _ in range(2):
+        stream = read_topic(spark, FileTransport(flat, max_files_per_trigger=1))
+        pipelines.start_live_type_counts(stream, table, ckpt, pipelines.AVAILABLE_NOW).awaitTermination()
+    counts = {}
+    for f in valid_records(root).values():
+        counts[f[5]] = counts.get(f[5], 0) + 1
+    got = {r.animalType: r["count"] for r in pipelines.read_live_counts(spark, table).collect()}
+    assert got == counts
