@@ -14,13 +14,41 @@ from pyspark.sql import functions as F
 from fieldwatch.functions.classify import is_alert
 from fieldwatch.functions.text import audit_line
 from fieldwatch.functions.timeparts import timestamp_epoch_seconds, timestamp_utc_date
-from fieldwatch.functions.wire import value_text, with_parsed
+from fieldwatch.functions.wire import observation_json, value_text, with_parsed
 from fieldwatch.operators.stats import approx_distinct
 from fieldwatch.schema import OBSERVATION_FIELDS
 
 RECORD_KEY = ["partition", "offset"]
 
 
+def encode_observations(obs: DataFrame) -> DataFrame:
+    """Observations as topic messages: key = id, value = the six fields as JSON (UTF-8)."""
+    return obs.select(
+        F.encode(F.col("id"), "UTF-8").alias("key"),
+        F.encode(observation_json(), "UTF-8").alias("value"),
+    )
+
+
+def parse_observations(records: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Observations parsed from message values, with a rule for invalid messages.
+
+    ``on_error="drop"`` keeps only valid messages; ``"fail"`` raises if any message is
+    invalid (one small aggregate checks first); ``"quarantine"`` keeps every record
+    with ``accepted`` and ``reason``, as ``quarantine`` does.
+    """
+    parsed = parse_records(records)
+    if on_error == "quarantine":
+        return parsed
+    if on_error == "fail":
+        bad = parsed.where(~F.col("accepted")).select("partition", "offset", "reason").limit(1).collect()
+        if bad:
+            row = bad[0]
+            raise ValueError(f"invalid message at partition {row[0]} offset {row[1]}: {row[2]}")
+    elif on_error != "drop":
+        raise ValueError(f"unknown on_error: {on_error}")
+    return parsed.where(F.col("accepted")).select("partition", "offset", "record_time", *OBSERVATION_FIELDS)
+
+
 def decode_envelope(records: DataFrame) -> DataFrame:
     """Key and value as text; broker metadata dropped."""
     return records.select(F.col("key").cast("string").alias("key"), value_text("value").alias("value"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldwatch.functions.classify import is_alert, quadrant, severity
-from fieldwatch.functions.text import two_decimals
+from fieldwatch.functions.text import alert_message, two_decimals
 
 
 def normalize_zero(c: str | Column) -> Column:
@@ -34,6 +34,16 @@ def with_severity(obs: DataFrame, contiguous: bool = False, name: str = "severit
     return obs.withColumn(name, severity(contiguous=contiguous))
 
 
+def filter_alerts(obs: DataFrame, threshold: float = 80.0) -> DataFrame:
+    """Observations whose score is strictly above ``threshold`` (NaN never alerts)."""
+    return obs.where(is_alert(threshold=threshold))
+
+
+def with_alert_message(obs: DataFrame) -> DataFrame:
+    """Add the chat text of each alert."""
+    return obs.withColumn("message", alert_message())
+
+
 def sort_report(report: DataFrame, measure: str, keys: list[str], ascending: bool = False) -> DataFrame:
     """Sort by one measure, then by the group keys ascending for repeatable ties."""
     m = F.col(measure).asc() if ascending else F.col(measure).desc()

@@ -14,7 +14,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwatch.functions.wire import observation_json
 from fieldwatch.operators import delivery, messages, offsets, quality, reports
 from fieldwatch.operators.outbox import redelivery
 from fieldwatch.schema import (
@@ -141,11 +140,7 @@ def lake_compaction(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_observations(spark: SparkSession, root: str) -> DataFrame:
     """Publish every lake row as a keyed JSON message (to a folder transport)."""
-    obs = _observations(spark, root)
-    envelopes = obs.select(
-        F.encode(F.col("id"), "UTF-8").alias("key"),
-        F.encode(observation_json(), "UTF-8").alias("value"),
-    )
+    envelopes = messages.encode_observations(_observations(spark, root))
     out = new_work_dir(spark, "published")
     write_topic(envelopes, FileTransport(out))
     return spark.read.parquet(out).select("key", "value")
