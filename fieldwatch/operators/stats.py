@@ -30,17 +30,6 @@ from fieldwatch.operators.reports import normalize_zero
 from fieldwatch.session import checkpoint_root
 
 
-def _state_ranks(counts: DataFrame, keys: list[str], q: float) -> DataFrame:
-    """Ranks (0-based) whose values make up the interpolated ``q`` quantile."""
-    pos = (F.col("n") - F.lit(1)) * F.lit(float(q))
-    lo = F.floor(pos).cast("long")
-    hi = F.ceil(pos).cast("long")
-    ranks = counts.select(
-        *keys, F.col("n"), F.explode(F.array_distinct(F.array(lo, hi))).alias("rank")
-    )
-    return ranks
-
-
 def exact_quantile(
     df: DataFrame,
     keys: list[str],
@@ -50,84 +39,93 @@ def exact_quantile(
     buckets: int = 2048,
     finish_rows: int = 100_000,
     max_passes: int = 64,
+    broadcast_limit: int = 1_000_000,
 ) -> DataFrame:
     """Exact interpolated ``q`` quantile of ``value`` per group of ``keys``.
 
     For the median (``q = 0.5``) this is the middle value for an odd count and the
     mean of the two middle values for an even one. Null values are ignored; NaN sorts
     above every number, as in Spark.
+
+    The state is one row per open group: the two adjacent ranks (0-based) that make up
+    the quantile, the value range [lo, hi] known to hold both, the rows below lo and
+    the rows inside the range. It is joined to the data by broadcast once its row
+    count is checked against ``broadcast_limit`` (a shuffle join otherwise).
     """
     data = df.select(*keys, normalize_zero(value).alias("_v")).where(F.col("_v").isNotNull())
     counts = data.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+        F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")
     )
-    ranks = _state_ranks(counts, keys, q)
-    # per (group, rank): value range [lo, hi] holding the rank, rows below lo, rows in range
-    state = ranks.join(counts.drop("n"), keys).select(
-        *keys, "rank", F.col("_lo").alias("lo"), F.col("_hi").alias("hi"),
-        F.lit(0).cast("long").alias("below"), F.col("n").alias("c"),
+    pos = (F.col("n") - F.lit(1)) * F.lit(float(q))
+    state = counts.select(
+        *keys,
+        "n",
+        F.floor(pos).cast("long").alias("r_lo"),
+        F.ceil(pos).cast("long").alias("r_hi"),
+        "lo",
+        "hi",
+        F.lit(0).cast("long").alias("below"),
+        F.col("n").alias("c"),
     )
     checkpoint_root(df.sparkSession)
+
+    def against(small: DataFrame) -> DataFrame:
+        side = F.broadcast(small) if small.count() <= broadcast_limit else small
+        return data.join(side, keys).where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
+
     settled: DataFrame | None = None
     for _ in range(max_passes):
         state = state.checkpoint(eager=True)
         single = (F.col("lo") == F.col("hi")) | F.isnan(F.col("lo"))
-        done_now = state.where(single).select(*keys, "rank", F.col("lo").alias("_value"))
+        done_now = state.where(single).select(
+            *keys, "n", F.col("lo").alias("a"), F.col("lo").alias("b")
+        )
         small = state.where(~single & (F.col("c") <= finish_rows))
         if not small.isEmpty():
-            rows = data.join(small, keys).where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
+            rows = against(small)
             position = (
-                F.col("below")
-                + F.row_number().over(Window.partitionBy(*keys, "rank").orderBy("_v"))
-                - F.lit(1)
+                F.col("below") + F.row_number().over(Window.partitionBy(*keys).orderBy("_v")) - F.lit(1)
             )
             ranked = rows.withColumn("_pos", position)
-            done_now = done_now.unionByName(
-                ranked.where(F.col("_pos") == F.col("rank")).select(*keys, "rank", F.col("_v").alias("_value"))
+            picked = ranked.groupBy(*keys, "n").agg(
+                F.max(F.when(F.col("_pos") == F.col("r_lo"), F.col("_v"))).alias("a"),
+                F.max(F.when(F.col("_pos") == F.col("r_hi"), F.col("_v"))).alias("b"),
             )
+            done_now = done_now.unionByName(picked)
         done_now = done_now.checkpoint(eager=True)
         settled = done_now if settled is None else settled.unionByName(done_now)
         open_state = state.where(~single & (F.col("c") > finish_rows)).drop("c")
         if open_state.isEmpty():
             break
-        joined = data.join(open_state, keys).where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
         width = F.col("hi") - F.col("lo")
         raw_b = F.floor((F.col("_v") - F.col("lo")) / width * F.lit(float(buckets)))
         bucket = F.when(width > 0, F.least(raw_b, F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-        hist = joined.groupBy(*keys, "rank", "below", bucket.alias("b")).agg(
-            F.count(F.lit(1)).alias("c"), F.min("_v").alias("bmin"), F.max("_v").alias("bmax")
+        hist = against(open_state).groupBy(*keys, "n", "r_lo", "r_hi", "below", bucket.alias("bk")).agg(
+            F.count(F.lit(1)).alias("cnt"), F.min("_v").alias("bmin"), F.max("_v").alias("bmax")
         )
-        w = Window.partitionBy(*keys, "rank").orderBy("b")
-        hist = hist.withColumn("cum", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        state = hist.where(
-            (F.col("below") + F.col("cum") - F.col("c") <= F.col("rank"))
-            & (F.col("rank") < F.col("below") + F.col("cum"))
-        ).select(
-            *keys,
-            "rank",
-            F.col("bmin").alias("lo"),
-            F.col("bmax").alias("hi"),
-            (F.col("below") + F.col("cum") - F.col("c")).alias("below"),
-            "c",
+        w = Window.partitionBy(*keys).orderBy("bk").rowsBetween(Window.unboundedPreceding, 0)
+        hist = hist.withColumn("start", F.col("below") + F.sum("cnt").over(w) - F.col("cnt"))
+        holds_lo = (F.col("start") <= F.col("r_lo")) & (F.col("r_lo") < F.col("start") + F.col("cnt"))
+        holds_hi = (F.col("start") <= F.col("r_hi")) & (F.col("r_hi") < F.col("start") + F.col("cnt"))
+        # the buckets from the one holding r_lo to the one holding r_hi (adjacent ranks)
+        first = hist.where(holds_lo).select(*keys, F.col("bk").alias("_b0"))
+        last = hist.where(holds_hi).select(*keys, F.col("bk").alias("_b1"))
+        span = hist.join(first, keys).join(last, keys).where(F.col("bk").between(F.col("_b0"), F.col("_b1")))
+        state = span.groupBy(*keys, "n", "r_lo", "r_hi").agg(
+            F.min("bmin").alias("lo"),
+            F.max("bmax").alias("hi"),
+            F.min("start").alias("below"),
+            F.sum("cnt").alias("c"),
         )
     else:
         raise RuntimeError("exact_quantile did not converge")
-    if settled is None:
-        return counts.select(*keys, F.lit(None).cast("double").alias(name)).limit(0)
-    pos = (F.col("n") - F.lit(1)) * F.lit(float(q))
-    lo_rank = F.floor(pos).cast("long")
-    hi_rank = F.ceil(pos).cast("long")
-    picked = ranks.join(settled, keys + ["rank"])
-    agg = picked.groupBy(*keys, "n").agg(
-        F.max(F.when(F.col("rank") == lo_rank, F.col("_value"))).alias("a"),
-        F.max(F.when(F.col("rank") == hi_rank, F.col("_value"))).alias("b"),
-    )
+    assert settled is not None
     frac = pos - F.floor(pos)
     if q == 0.5:
         result = F.when(F.col("a") == F.col("b"), F.col("a")).otherwise((F.col("a") + F.col("b")) / F.lit(2.0))
     else:
         result = F.col("a") + (F.col("b") - F.col("a")) * frac
-    return agg.select(*keys, result.alias(name))
+    return settled.select(*keys, result.alias(name))
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str, name: str = "median") -> DataFrame:
