@@ -77,5 +77,9 @@ def season(month: Column) -> Column:
 
 
 def grid_cell(coord: str | Column, cell: float = 10.0) -> Column:
-    """Index of the ``cell``-degree band holding a coordinate: floor(coord / cell)."""
-    return F.floor(_col(coord) / F.lit(float(cell))).cast("int")
+    """Index of the ``cell``-degree band holding a coordinate: floor(coord / cell).
+
+    Null when the index does not fit an int (a corrupt coordinate), instead of failing
+    the job under ANSI mode.
+    """
+    return F.floor(_col(coord) / F.lit(float(cell))).try_cast("int")

@@ -26,8 +26,8 @@ def epoch_day(seconds: str | Column) -> Column:
 
 
 def utc_date(seconds: str | Column) -> Column:
-    """UTC calendar date of an epoch-second value."""
-    return F.date_from_unix_date(epoch_day(seconds).cast("int"))
+    """UTC calendar date of an epoch-second value (null beyond the date range)."""
+    return F.date_from_unix_date(epoch_day(seconds).try_cast("int"))
 
 
 def utc_hour(seconds: str | Column) -> Column:
@@ -53,7 +53,7 @@ def timestamp_utc_date(ts: str | Column) -> Column:
     """UTC calendar date of a timestamp column, independent of the session zone."""
     micros = F.unix_micros(_col(ts))
     day = (micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)
-    return F.date_from_unix_date(day.cast("int"))
+    return F.date_from_unix_date(day.try_cast("int"))
 
 
 def timestamp_epoch_seconds(ts: str | Column) -> Column:
