@@ -285,11 +285,15 @@ def run_redelivery(
     """Send again every alert whose recorded attempts all failed; record the outcomes.
 
     The message is rebuilt from the alert's topic record (the first valid record of
-    the id, by partition and offset). Outcomes are written to
+    the id, by partition and offset). Records are narrowed before parsing to those
+    whose message key is a listed id, plus keyless ones, with a semi-join on the key,
+    so only a sliver of the topic is parsed. Outcomes are written to
     ``outbox_root/batch_id=<n>`` and returned, read back.
     """
     listed = redelivery(outbox)
-    valid = messages.valid_observations(records)
+    keys = listed.select(F.encode(F.col("id"), "UTF-8").alias("key"))
+    candidates = records.join(keys, "key", "left_semi").unionByName(records.where(F.col("key").isNull()))
+    valid = messages.valid_observations(candidates)
     first = valid.groupBy("id").agg(
         F.min(F.struct("partition", "offset", "animalType", "injuryIndex")).alias("_r")
     ).select("id", "_r.partition", "_r.offset", "_r.animalType", "_r.injuryIndex")

@@ -245,3 +245,17 @@ def test_live_counts_over_a_replay_in_several_batches(spark, data_root):
         counts[f[5]] = counts.get(f[5], 0) + 1
     got = {r.animalType: r["count"] for r in pipelines.read_live_counts(spark, table).collect()}
     assert got == counts
+
+
+def test_redelivery_resends_every_listed_alert_with_a_record(spark, data_root, scratch):
+    root = os.path.join(data_root, "sf0.01")
+    from fieldwatch.operators.delivery import DryRunSender
+    from fieldwatch.operators.outbox import redelivery
+
+    records = spark.read.schema(ENVELOPE).parquet(os.path.join(root, "sensor_messages.parquet"))
+    outbox = spark.read.parquet(os.path.join(root, "alert_outbox.parquet"))
+    sent = jobs.run_redelivery(records, outbox, DryRunSender(), scratch).collect()
+    listed = {r.id for r in redelivery(outbox).collect()}
+    with_record = {f[0] for f in valid_records(root).values()} & listed
+    assert {r.id for r in sent} == with_record
+    assert all(r.attempt == 2 for r in sent)
