@@ -259,3 +259,16 @@ def test_redelivery_resends_every_listed_alert_with_a_record(spark, data_root, s
     with_record = {f[0] for f in valid_records(root).values()} & listed
     assert {r.id for r in sent} == with_record
     assert all(r.attempt == 2 for r in sent)
+
+
+def test_registered_streams_match_batch_on_odd_rows(spark, data_root):
+    root = os.path.join(data_root, "odd")
+    valid = valid_records(root)
+    alerts = streams.alert_stream(spark, root).collect()
+    want = {(p, o): f for (p, o), f in valid.items() if f[4] > 80}
+    assert sorted((r.partition, r.offset) for r in alerts) == sorted(want)
+    for r in alerts:
+        assert (r.id, r.animalType, r.injuryIndex) == (want[(r.partition, r.offset)][0], want[(r.partition, r.offset)][5], want[(r.partition, r.offset)][4])
+        assert r.message.startswith("High Injury Index Alert! \nAnimal Type: ")
+    archived = [tuple(r)[:6] for r in streams.archive_stream(spark, root).collect()]
+    assert_rows_equal(archived, list(valid.values()), rel=0, abs_tol=0)
