@@ -1,4 +1,4 @@
-"""Reference SQL for the lake reports, in DuckDB's dialect.
+"""Checking SQL for the lake reports, in DuckDB's dialect.
 
 Each constant states, over a view named ``sighting_lake``, what the report of the same
 name in ``fieldwatch.plans.lake`` returns. Tests run both and compare them; the Spark

@@ -1,4 +1,4 @@
-"""Reference SQL for topic, outbox and lake-quality reports, in DuckDB's dialect.
+"""Checking SQL for topic, outbox and lake-quality reports, in DuckDB's dialect.
 
 Each constant states, over views named after the tables, what the report of the same
 name returns. Tests run both and compare them; the Spark jobs never use this SQL.

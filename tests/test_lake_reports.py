@@ -1,4 +1,4 @@
-"""Lake reports against their reference SQL, on the shipped tables and the odd copy."""
+"""Lake reports against their checking SQL, on the shipped tables and the odd copy."""
 
 from __future__ import annotations
 
