@@ -242,10 +242,9 @@ def domain_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def domain_violations(spark: SparkSession, root: str) -> DataFrame:
     """Count lake rows failing each domain rule, after writing them to a quarantine table."""
-    lake = read_lake_table(spark, root)
     out = new_work_dir(spark, "domain-quarantine")
-    quality.failed_rules(lake).write.parquet(out)
-    return quality.domain_violations(lake)
+    quality.failed_rules(read_lake_table(spark, root)).write.parquet(out)
+    return quality.violation_counts(spark.read.parquet(out))
 
 
 def quarantine_messages(spark: SparkSession, root: str) -> DataFrame:
