@@ -194,7 +194,7 @@ def run_alert_resume(
     back from there, so the sender runs once per alert.
     """
     valid = messages.valid_observations(records)
-    todo = offsets.alerts_to_resume(valid, commits, outbox, ALERTER_GROUP, records)
+    todo = offsets.alerts_to_resume(valid, commits, outbox, ALERTER_GROUP, records).cache()
     outcomes = delivery.outbox_rows(delivery.deliver(todo, sender), batch_id).drop("batch_id")
     target = os.path.join(outbox_root, f"batch_id={batch_id}")
     outcomes.write.mode("overwrite").parquet(target)
