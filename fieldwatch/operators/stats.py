@@ -4,21 +4,22 @@ Exact quantiles
 ---------------
 Spark's ``median`` / ``percentile`` aggregate gathers every distinct value of a group in
 one task's buffer, which a hot group (a third of all rows) cannot afford. The exact
-median here is a distributed selection instead:
-
-1. Count each group (one small aggregate) and derive the ranks the answer needs.
-2. Each pass splits every open rank's value range into ``buckets`` equal-width buckets
-   and counts rows per (group, rank, bucket), together with each bucket's least and
-   greatest value. Only those small histograms are shuffled: the partial aggregate
-   folds the rows inside each task first.
-3. The bucket holding the rank becomes the next range, narrowed to the values that
-   actually occur in it. A rank is settled when its bucket holds one distinct value,
-   or when it holds at most ``finish_rows`` rows; those rows (a proven bound) are then
-   ranked exactly with a window.
-
-Each pass reads only the group and value columns, filtered to the open ranges, and
-the number of passes grows with log(rows) / log(buckets): three or four at
-hundreds of billions of rows.
+quantile here is a distributed selection instead:
+
+1. One aggregate counts each group and finds its least and greatest value; the two
+   adjacent ranks that make up the quantile follow from the count.
+2. A group whose range holds at most ``finish_rows`` rows is settled at once: those
+   rows (a proven bound) are ranked exactly with a window.
+3. Otherwise a pass splits the group's range into ``buckets`` equal-width buckets and
+   counts rows per (group, bucket) with each bucket's least and greatest value. Only
+   these small histograms are shuffled, after a partial aggregate in every task. The
+   buckets holding the two ranks become the next range, narrowed to values that
+   actually occur; a range holding one distinct value settles the group.
+
+Each pass reads only the group and value columns and joins a state of one row per
+open group (broadcast after its size is checked). The number of passes grows with
+log(rows) / log(buckets): one histogram pass for tens of millions of rows per group,
+two or three at hundreds of billions.
 """
 
 from __future__ import annotations
