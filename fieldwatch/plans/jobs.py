@@ -224,7 +224,7 @@ def deliver_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Write one audit line per valid topic record as a text sink; return the lines."""
+    """Write one audit line per valid topic record to an audit table; return the lines."""
     lines = messages.audit_lines(read_messages(spark, root))
     out = new_work_dir(spark, "audit")
     lines.write.parquet(out)

@@ -54,3 +54,28 @@ def read_batch_lake(spark: SparkSession, root: str) -> DataFrame:
     files = spark.read.schema(OBSERVATION).parquet(os.path.join(root, "batch_*.parquet"))
     name = F.regexp_extract(F.col("_metadata.file_path"), r"/(batch_[^/]*\.parquet)/[^/]*$", 1)
     return files.select(*OBSERVATION_FIELDS, name.alias("batch"))
+
+
+def write_lake(obs: DataFrame, root: str, layout: str = "date", writer: str | None = None) -> None:
+    """Append observations to a lake in the ``date`` or ``batch`` layout.
+
+    The batch layout writes the rows as one directory named by ``writer`` and the
+    rows' timestamp bounds (one small aggregate); an empty input writes nothing.
+    """
+    if layout == "date":
+        write_date_lake(obs, root, mode="append")
+        return
+    if layout != "batch" or not writer:
+        raise ValueError("layout must be 'date', or 'batch' with a writer name")
+    bounds = obs.agg(F.min("timestamp"), F.max("timestamp"), F.count(F.lit(1))).first()
+    if bounds[2]:
+        write_batch(obs, root, writer, bounds[0], bounds[1])
+
+
+def read_lake(spark: SparkSession, root: str, layout: str = "date") -> DataFrame:
+    """Read every directory of a lake in the ``date`` or ``batch`` layout."""
+    if layout == "date":
+        return read_date_lake(spark, root)
+    if layout == "batch":
+        return read_batch_lake(spark, root)
+    raise ValueError("layout must be 'date' or 'batch'")
