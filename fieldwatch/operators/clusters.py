@@ -75,6 +75,32 @@ def connected_labels(dense: DataFrame, max_rounds: int = 1000) -> DataFrame:
     raise RuntimeError("hotspot labels did not converge")
 
 
+def hotspot_members(obs: DataFrame, cell: float = 1.0, min_count: int = 5, factor: float = 2.0) -> DataFrame:
+    """The grid squares of every hotspot, for maps.
+
+    Columns: cluster (numbered as ``hotspot_clusters`` numbers them), lat_cell,
+    lon_cell, the square's south-west corner in degrees, and its sightings.
+    """
+    cells = cell_counts(obs, cell).cache()
+    labels = connected_labels(dense_cells(cells, min_count, factor))
+    members = labels.join(cells, ["lat_cell", "lon_cell"])
+    sizes = members.groupBy("label").agg(F.sum("n").alias("_size"))
+    order = Window.orderBy(F.col("_size").desc(), F.col("label").asc())
+    numbered = sizes.withColumn("cluster", F.row_number().over(order).cast("int"))
+    return (
+        members.join(numbered, "label")
+        .select(
+            "cluster",
+            "lat_cell",
+            "lon_cell",
+            (F.col("lat_cell") * F.lit(float(cell))).alias("south"),
+            (F.col("lon_cell") * F.lit(float(cell))).alias("west"),
+            F.col("n").alias("sightings"),
+        )
+        .orderBy("cluster", "lat_cell", "lon_cell")
+    )
+
+
 def hotspot_clusters(obs: DataFrame, cell: float = 1.0, min_count: int = 5, factor: float = 2.0) -> DataFrame:
     """One row per hotspot, largest first, with its squares, size, centre and extent."""
     cells = cell_counts(obs, cell).cache()

@@ -55,3 +55,25 @@ def failure_summary(outbox: DataFrame) -> DataFrame:
     return rows.groupBy(
         timestamp_utc_date("sent_at").alias("date"), "status", "error"
     ).agg(F.count(F.lit(1)).alias("attempts"), F.count_distinct("id").alias("alerts"))
+
+
+def outcomes_by_batch(outbox: DataFrame) -> DataFrame:
+    """Delivery attempts per micro-batch of the alerting query.
+
+    One row per batch_id: attempts (distinct rows), alerts (distinct ids), sent and
+    failed attempts, alerts that batch sent although an earlier batch had already
+    sent them (a replay or restart sending twice), and the time span of the attempts.
+    """
+    rows = outbox.distinct()
+    first_sent = rows.where(_sent()).groupBy("id").agg(F.min("batch_id").alias("_first_batch"))
+    tagged = rows.join(first_sent, "id", "left")
+    resent = _sent() & (F.col("batch_id") > F.col("_first_batch"))
+    return tagged.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_distinct("id").alias("alerts"),
+        F.count_if(_sent()).alias("sent"),
+        F.count_if(F.col("status") != F.lit(STATUS_SENT)).alias("failed"),
+        F.count_distinct(F.when(resent, F.col("id"))).alias("resent"),
+        F.min("sent_at").alias("first_at"),
+        F.max("sent_at").alias("last_at"),
+    )

@@ -203,6 +203,11 @@ def density_hotspot_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters.hotspot_clusters(lake(spark, root))
 
 
+def hotspot_members(spark: SparkSession, root: str) -> DataFrame:
+    """The one-degree squares of every hotspot, for maps."""
+    return clusters.hotspot_members(lake(spark, root))
+
+
 def injury_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Seven-day trend forecast of sightings and injury scores per type and quadrant."""
     return forecast.trend_forecast(lake(spark, root))

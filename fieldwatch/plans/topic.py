@@ -74,6 +74,11 @@ def alert_redelivery(spark: SparkSession, root: str) -> DataFrame:
     return outbox.redelivery(read_outbox(spark, root))
 
 
+def alert_outbox_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery attempts, outcomes and repeated sends per alerting micro-batch."""
+    return outbox.outcomes_by_batch(read_outbox(spark, root))
+
+
 def delivery_failure_summary(spark: SparkSession, root: str) -> DataFrame:
     """Daily delivery attempts by outcome and error text."""
     return outbox.failure_summary(read_outbox(spark, root))

@@ -169,3 +169,23 @@ def test_resume_sets(spark, data_root, folder):
             if o >= lpos.get(p, starts[p]) and f[4] > 80 and f[0] not in sent]
     got = [tuple(r) for r in jobs.alert_resume(spark, root).collect()]
     assert_rows_equal(got, want, rel=0, abs_tol=0)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_outbox_by_batch(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    rows = {tuple(r.values()) for r in rows_of(root, "alert_outbox")}
+    first_sent = {}
+    for r in rows:
+        if r[4] == "sent":
+            first_sent[r[0]] = min(first_sent.get(r[0], r[1]), r[1])
+    per = collections.defaultdict(list)
+    for r in rows:
+        per[r[1]].append(r)
+    want = []
+    for b, rs in per.items():
+        sent = [r for r in rs if r[4] == "sent"]
+        resent = {r[0] for r in sent if r[1] > first_sent[r[0]]}
+        want.append((b, len(rs), len({r[0] for r in rs}), len(sent), len(rs) - len(sent), len(resent)))
+    got = [tuple(r)[:6] for r in topic.alert_outbox_by_batch(spark, root).collect()]
+    assert sorted(got) == sorted(want)

@@ -160,3 +160,19 @@ def test_exact_median_on_empty_input(spark):
     assert stats.exact_median(df, ["animalType"], "injuryIndex").count() == 0
     df2 = spark.createDataFrame([("a", None)], "animalType string, injuryIndex double")
     assert stats.exact_median(df2.where(F.col("injuryIndex").isNotNull()), ["animalType"], "injuryIndex").count() == 0
+
+
+def test_hotspot_members_add_up_to_clusters(spark, data_root):
+    import os
+
+    from fieldwatch.plans import lake
+
+    root = os.path.join(data_root, "sf0.01")
+    members = lake.hotspot_members(spark, root).collect()
+    summary = {r.cluster: r for r in lake.density_hotspot_clusters(spark, root).collect()}
+    per = {}
+    for m in members:
+        cells, n = per.get(m.cluster, (0, 0))
+        per[m.cluster] = (cells + 1, n + m.sightings)
+        assert m.south == float(m.lat_cell) and m.west == float(m.lon_cell)
+    assert per == {k: (r.cells, r.sightings) for k, r in summary.items()}
