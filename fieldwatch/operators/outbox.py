@@ -6,7 +6,7 @@ recorded twice) count once, so every report starts from the distinct rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwatch.functions.timeparts import timestamp_utc_date
@@ -33,20 +33,26 @@ def redelivery(outbox: DataFrame) -> DataFrame:
     """Alerts whose every recorded attempt failed, with the last failure.
 
     ``last_error`` is the error of the attempt at ``last_failed_at``; if several
-    attempts share that time, the smallest error text. A window per id (a handful of
-    attempts each) marks the last attempts, and the aggregate on the same key reuses
-    the window's partitioning, so there is one shuffle.
+    attempts share that time, the smallest error text, and null only when all of them
+    have none. It is the ``min`` of (negated time, error is null, error) per id, a plain
+    aggregate that Spark combines inside each task before the shuffle, so an alert
+    retried very often costs no more than any other.
     """
     rows = outbox.distinct()
-    by_id = Window.partitionBy("id")
-    marked = rows.withColumn("_last_at", F.max("sent_at").over(by_id))
-    agg = marked.groupBy("id").agg(
+    last = F.struct(
+        (-F.unix_micros("sent_at")).alias("t"),
+        F.col("error").isNull().alias("no_error"),
+        F.col("error").alias("error"),
+    )
+    agg = rows.groupBy("id").agg(
         F.count(F.lit(1)).alias("failures"),
         F.max(_sent()).alias("_any_sent"),
         F.max("sent_at").alias("last_failed_at"),
-        F.min(F.when(F.col("sent_at") == F.col("_last_at"), F.col("error"))).alias("last_error"),
+        F.min(last).alias("_last"),
+    )
+    return agg.where(~F.col("_any_sent")).select(
+        "id", "failures", "last_failed_at", F.col("_last.error").alias("last_error")
     )
-    return agg.where(~F.col("_any_sent")).select("id", "failures", "last_failed_at", "last_error")
 
 
 def failure_summary(outbox: DataFrame) -> DataFrame:
