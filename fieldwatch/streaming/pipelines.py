@@ -190,23 +190,25 @@ def start_live_type_counts(
     """Running count of valid sightings per animal type, refreshed every micro-batch.
 
     Each batch counts its new valid records per type (copies of a record counted once,
-    across batches too) into ``table/deltas/batch_id=<n>``, then writes the running
-    totals, the sum of all deltas so far, as the snapshot ``table/totals/batch_id=<n>``.
-    A replayed batch rewrites its own delta and snapshot, so a restart neither double
-    counts nor loses rows; ``read_live_counts`` returns the newest snapshot.
+    across batches too), adds them to the previous batch's totals and writes the result
+    as the snapshot ``table/totals/batch_id=<n>``; every batch writes one, even when it
+    adds nothing, so the previous snapshot is always batch n - 1 and a batch reads one
+    small table. A replayed batch rewrites its own snapshot from the same inputs, so a
+    restart neither double counts nor loses rows; ``read_live_counts`` returns the
+    newest snapshot.
     """
     parsed = parse_records(stream)
     seen_root = os.path.join(checkpoint, "seen")
-    deltas_root = os.path.join(table, "deltas")
     totals_root = os.path.join(table, "totals")
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
         batch = drop_seen(batch_df.dropDuplicates(RECORD_KEY), seen_root, batch_id).persist()
         delta = batch.where(F.col("accepted")).groupBy("animalType").agg(F.count(F.lit(1)).alias("count"))
-        delta.write.mode("overwrite").parquet(os.path.join(deltas_root, f"batch_id={batch_id}"))
-        deltas = spark.read.parquet(deltas_root).where(F.col("batch_id") <= batch_id)
-        totals = deltas.groupBy("animalType").agg(F.sum("count").cast("long").alias("count"))
+        previous = os.path.join(totals_root, f"batch_id={batch_id - 1}")
+        if batch_id > 0 and path_exists(spark, previous):
+            delta = delta.unionByName(spark.read.parquet(previous).select("animalType", "count"))
+        totals = delta.groupBy("animalType").agg(F.sum("count").cast("long").alias("count"))
         totals.coalesce(1).write.mode("overwrite").parquet(os.path.join(totals_root, f"batch_id={batch_id}"))
         mark_seen(batch, seen_root, batch_id)
         batch.unpersist()
