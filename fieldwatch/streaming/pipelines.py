@@ -92,6 +92,7 @@ def start_alerts(
     out: str,
     checkpoint: str,
     trigger: Trigger | None = None,
+    skip_seen: bool = True,
 ) -> StreamingQuery:
     """Alerting query: parse, quarantine, audit every record, alert above the threshold.
 
@@ -99,7 +100,9 @@ def start_alerts(
     ``rejects`` (key, value, reason), ``audit`` (one line per valid record),
     ``alerts`` (one row per alerting record with its message) and ``outbox`` (one
     delivery outcome per alert). The sender runs only if the batch's outbox folder is
-    not complete yet, so a replayed batch sends nothing twice.
+    not complete yet, so a replayed batch sends nothing twice. ``skip_seen`` skips
+    records an earlier batch handled (copies in a replayed capture); a live Kafka
+    source, which hands out each offset once per checkpointed query, can turn it off.
     """
     parsed = parse_records(stream, keep=("key", "value"))
 
@@ -107,7 +110,8 @@ def start_alerts(
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
-        batch = drop_seen(batch_df.dropDuplicates(RECORD_KEY), seen_root, batch_id).persist()
+        batch = batch_df.dropDuplicates(RECORD_KEY)
+        batch = (drop_seen(batch, seen_root, batch_id) if skip_seen else batch).persist()
         part = f"batch_id={batch_id}"
         batch.where(~F.col("accepted")).select("partition", "offset", "key", "value", "reason").write.mode(
             "overwrite"
@@ -126,7 +130,8 @@ def start_alerts(
             alerts = spark.read.parquet(alerts_path)
             outcomes = delivery.outbox_rows(delivery.deliver(alerts, sender), batch_id).drop("batch_id")
             outcomes.write.mode("overwrite").parquet(outbox_path)
-        mark_seen(batch, seen_root, batch_id)
+        if skip_seen:
+            mark_seen(batch, seen_root, batch_id)
         batch.unpersist()
 
     return _start(parsed, checkpoint, trigger or {"processingTime": "1 second"}, handle)
@@ -153,20 +158,23 @@ def start_archive(
     checkpoint: str,
     rejects_root: str | None = None,
     trigger: Trigger | None = None,
+    skip_seen: bool = True,
 ) -> StreamingQuery:
     """Archiving query: each non-empty micro-batch becomes one lake directory.
 
     The directory is ``batch_<writer>-<batchId>_<min>_<max>.parquet``, the bounds being
     the least and greatest event timestamp of its rows, computed in one aggregate over
     the cached batch. An empty batch writes nothing. A replayed batch has the same id
-    and rows, hence the same name, and overwrites its directory.
+    and rows, hence the same name, and overwrites its directory. ``skip_seen`` is as
+    for ``start_alerts``.
     """
     parsed = parse_records(stream, keep=("key", "value"))
     writer = writer_id(checkpoint)
     seen_root = os.path.join(checkpoint, "seen")
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        batch = drop_seen(batch_df.dropDuplicates(RECORD_KEY), seen_root, batch_id).persist()
+        batch = batch_df.dropDuplicates(RECORD_KEY)
+        batch = (drop_seen(batch, seen_root, batch_id) if skip_seen else batch).persist()
         if rejects_root:
             batch.where(~F.col("accepted")).select("partition", "offset", "key", "value", "reason").write.mode(
                 "overwrite"
@@ -175,7 +183,8 @@ def start_archive(
         bounds = valid.agg(F.min("timestamp"), F.max("timestamp"), F.count(F.lit(1))).first()
         if bounds[2] > 0:
             lake_io.write_batch(valid, lake_root, f"{writer}-{batch_id}", bounds[0], bounds[1])
-        mark_seen(batch, seen_root, batch_id)
+        if skip_seen:
+            mark_seen(batch, seen_root, batch_id)
         batch.unpersist()
 
     return _start(parsed, checkpoint, trigger or {"processingTime": "5 seconds"}, handle)
