@@ -1,0 +1 @@
+"""Column expressions: message codec, labels, UTC calendar parts, number text."""

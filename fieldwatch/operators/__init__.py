@@ -1,0 +1 @@
+"""DataFrame -> DataFrame building blocks for reports, statistics, topics and outboxes."""

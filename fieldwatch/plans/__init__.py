@@ -1,0 +1 @@
+"""Whole jobs over a folder of tables, one function (spark, folder) per job."""

@@ -1,0 +1 @@
+"""Structured Streaming queries: alerting, archiving, live counts, dedup, windows."""
