@@ -50,7 +50,13 @@ def dense_cells(cells: DataFrame, min_count: int, factor: float) -> DataFrame:
 
 
 def connected_labels(dense: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(lat_cell, lon_cell, label): the smallest cell key of each 8-connected component."""
+    """(lat_cell, lon_cell, label): the smallest cell key of each 8-connected component.
+
+    Each round takes the smallest label among a square and its eight neighbours, then
+    jumps: a square whose label names another square takes that square's label too.
+    The jump halves the distance to the component's smallest key, so long chains of
+    squares settle in a number of rounds logarithmic in their length.
+    """
     checkpoint_root(dense.sparkSession)
     key = F.col("lat_cell").cast("long") * F.lit(1 << 32) + (F.col("lon_cell").cast("long") + F.lit(1 << 31))
     cells = dense.select("lat_cell", "lon_cell").checkpoint(eager=True)
@@ -62,13 +68,17 @@ def connected_labels(dense: DataFrame, max_rounds: int = 1000) -> DataFrame:
             (F.col("lon_cell") + F.col("o.db")).alias("lon_cell"),
             "label",
         )
-        proposed = spread.join(cells, ["lat_cell", "lon_cell"], "left_semi").groupBy("lat_cell", "lon_cell").agg(
+        nearest = spread.join(cells, ["lat_cell", "lon_cell"], "left_semi").groupBy("lat_cell", "lon_cell").agg(
             F.min("label").alias("label")
         )
+        by_key = nearest.select(key.alias("_key"), F.col("label").alias("_via"))
+        jumped = nearest.join(by_key, F.col("label") == F.col("_key"), "left").select(
+            "lat_cell", "lon_cell", F.least(F.col("label"), F.coalesce(F.col("_via"), F.col("label"))).alias("label")
+        )
+        proposed = jumped.checkpoint(eager=True)
         changed = proposed.join(labels.withColumnRenamed("label", "_old"), ["lat_cell", "lon_cell"]).where(
             F.col("label") < F.col("_old")
         )
-        proposed = proposed.checkpoint(eager=True)
         if changed.isEmpty():
             return proposed
         labels = proposed

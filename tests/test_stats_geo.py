@@ -176,3 +176,18 @@ def test_hotspot_members_add_up_to_clusters(spark, data_root):
         per[m.cluster] = (cells + 1, n + m.sightings)
         assert m.south == float(m.lat_cell) and m.west == float(m.lon_cell)
     assert per == {k: (r.cells, r.sightings) for k, r in summary.items()}
+
+
+def test_long_chain_of_squares_is_one_hotspot(spark):
+    # a made-up winding road of busy squares, 400 squares long
+    cells = []
+    lat, lon = 0, 0
+    for i in range(400):
+        cells.append((lat, lon))
+        if (i // 40) % 2 == 0:
+            lon += 1
+        else:
+            lat += 1
+    df = spark.createDataFrame([(a, b, 10) for a, b in cells], "lat_cell int, lon_cell int, n long")
+    labels = clusters.connected_labels(df).collect()
+    assert len(labels) == 400 and len({r.label for r in labels}) == 1
