@@ -125,14 +125,21 @@ def lake_merge(spark: SparkSession, root: str) -> DataFrame:
 def lake_compaction(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the lake without replayed copies, partitioned by UTC event date.
 
-    The compacted lake is written to a new folder; the old one is left for the caller
-    to retire once the new folder is complete (its ``_SUCCESS`` marker is written last).
+    The compacted lake is written as a new version of a versioned lake and becomes
+    the current version only once it is complete (``commit_version``); readers follow
+    the current version, and nothing is deleted.
     """
     compacted = quality.compact(read_lake_table(spark, root))
-    out = new_work_dir(spark, "compacted-lake")
-    lake_io.write_date_lake(compacted, out, mode="errorifexists", extra=("copies",))
-    back = spark.read.parquet(out)
-    return back.select(*OBSERVATION_FIELDS, "copies")
+    versions = new_work_dir(spark, "compacted-lake")
+    return compact_into(spark, compacted, versions).select(*OBSERVATION_FIELDS, "copies")
+
+
+def compact_into(spark: SparkSession, compacted: DataFrame, versions: str) -> DataFrame:
+    """Write ``compacted`` as a new version under ``versions``, publish it, read it back."""
+    version = lake_io.new_version_path(versions, _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f"))
+    lake_io.write_date_lake(compacted, version, mode="errorifexists", extra=("copies",))
+    lake_io.commit_version(spark, versions, version)
+    return spark.read.parquet(lake_io.current_version(spark, versions))
 
 
 # ---------------------------------------------------------------- publish

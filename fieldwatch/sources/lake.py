@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,3 +80,43 @@ def read_lake(spark: SparkSession, root: str, layout: str = "date") -> DataFrame
     if layout == "batch":
         return read_batch_lake(spark, root)
     raise ValueError("layout must be 'date' or 'batch'")
+
+
+# A lake root holding versions: <root>/v=<id>/ folders and a _current marker naming one.
+CURRENT_MARKER = "_current"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def new_version_path(root: str, version: str) -> str:
+    """Folder for a new version of a versioned lake."""
+    return os.path.join(root, f"v={version}")
+
+
+def commit_version(spark: SparkSession, root: str, version_path: str) -> None:
+    """Make ``version_path`` the current version of the lake at ``root``.
+
+    Call it only after the version is completely written. The marker (a one-line text
+    folder) is written under a temporary name and renamed into place, so readers see
+    either the old version or the new one, never a partial lake. The previous marker
+    is renamed aside and older versions stay in place; nothing is deleted.
+    """
+    fs, _ = _fs(spark, root)
+    jvm = spark.sparkContext._jvm
+    tmp = os.path.join(root, f"{CURRENT_MARKER}.{uuid.uuid4().hex}")
+    spark.createDataFrame([(version_path,)], "value string").coalesce(1).write.text(tmp)
+    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(root, CURRENT_MARKER))
+    if fs.exists(marker):
+        aside = os.path.join(root, f"{CURRENT_MARKER}.previous.{uuid.uuid4().hex}")
+        fs.rename(marker, jvm.org.apache.hadoop.fs.Path(aside))
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(tmp), marker):
+        raise RuntimeError(f"could not publish {version_path} as the current lake version")
+
+
+def current_version(spark: SparkSession, root: str) -> str:
+    """Path of the current version of the lake at ``root``."""
+    return spark.read.text(os.path.join(root, CURRENT_MARKER)).first()[0]

@@ -272,3 +272,17 @@ def test_registered_streams_match_batch_on_odd_rows(spark, data_root):
         assert r.message.startswith("High Injury Index Alert! \nAnimal Type: ")
     archived = [tuple(r)[:6] for r in streams.archive_stream(spark, root).collect()]
     assert_rows_equal(archived, list(valid.values()), rel=0, abs_tol=0)
+
+
+def test_compaction_publishes_a_new_version_only_when_complete(spark, data_root, scratch):
+    from fieldwatch.operators import quality
+
+    root = os.path.join(data_root, "odd")
+    lake = spark.read.parquet(os.path.join(root, "sighting_lake.parquet"))
+    versions = os.path.join(scratch, "lake")
+    first = jobs.compact_into(spark, quality.compact(lake), versions)
+    first_path = lake_io.current_version(spark, versions)
+    second = jobs.compact_into(spark, quality.compact(lake.limit(10)), versions)
+    assert lake_io.current_version(spark, versions) != first_path
+    assert os.path.isdir(first_path.replace("file:", ""))  # the old version stays
+    assert second.count() <= 10 and first.count() > 10
