@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldwatch.functions.classify import is_alert
 from fieldwatch.functions.text import alert_message, audit_line
+from fieldwatch.functions.timeparts import utc_date
 from fieldwatch.operators import delivery
 from fieldwatch.operators.messages import RECORD_KEY, parse_records
 from fieldwatch.operators.quality import END_EVENT_SECONDS, MIN_EVENT_SECONDS
@@ -190,6 +191,42 @@ def start_archive(
     return _start(parsed, checkpoint, trigger or {"processingTime": "5 seconds"}, handle)
 
 
+def start_archive_by_date(
+    stream: DataFrame,
+    lake_root: str,
+    checkpoint: str,
+    trigger: Trigger | None = None,
+    skip_seen: bool = True,
+) -> StreamingQuery:
+    """Archiving query into a lake partitioned by UTC event date.
+
+    Each micro-batch's valid records are written under ``date=<d>/batch_id=<n>``
+    partitions with dynamic partition overwrite, so a replayed batch replaces exactly
+    its own files and nothing else. Readers see every batch of a date through the
+    date partition and can prune on it; ``read_lake(..., layout="date")`` reads it.
+    """
+    parsed = parse_records(stream)
+    seen_root = os.path.join(checkpoint, "seen")
+
+    def handle(batch_df: DataFrame, batch_id: int) -> None:
+        batch = batch_df.dropDuplicates(RECORD_KEY)
+        batch = (drop_seen(batch, seen_root, batch_id) if skip_seen else batch).persist()
+        valid = batch.where(F.col("accepted")).select(*OBSERVATION_FIELDS)
+        dated = valid.withColumn("date", utc_date("timestamp")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        (
+            dated.hint("rebalance", "date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("date", "batch_id")
+            .parquet(lake_root)
+        )
+        if skip_seen:
+            mark_seen(batch, seen_root, batch_id)
+        batch.unpersist()
+
+    return _start(parsed, checkpoint, trigger or {"processingTime": "5 seconds"}, handle)
+
+
 # ------------------------------------------------------------------------- live counts
 
 

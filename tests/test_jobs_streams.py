@@ -286,3 +286,16 @@ def test_compaction_publishes_a_new_version_only_when_complete(spark, data_root,
     assert lake_io.current_version(spark, versions) != first_path
     assert os.path.isdir(first_path.replace("file:", ""))  # the old version stays
     assert second.count() <= 10 and first.count() > 10
+
+
+def test_archive_by_date_is_idempotent_over_replays(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    work = tempfile.mkdtemp(prefix="archive-date-")
+    flat = _stage_topic(spark, root, os.path.join(work, "topic"), 3)
+    lake_root, ckpt = os.path.join(work, "lake"), os.path.join(work, "ckpt")
+    for _ in range(2):
+        stream = read_topic(spark, FileTransport(flat, max_files_per_trigger=1))
+        pipelines.start_archive_by_date(stream, lake_root, ckpt, pipelines.AVAILABLE_NOW).awaitTermination()
+    back = lake_io.read_lake(spark, lake_root, layout="date").drop("date")
+    got = [tuple(r)[:6] for r in back.collect()]
+    assert_rows_equal(got, list(valid_records(root).values()), rel=0, abs_tol=0)
