@@ -153,3 +153,17 @@ UNION ALL
 SELECT 'latitude', 'injuryIndex', CASE WHEN n >= 2 AND s_lat * s_inj > 0 THEN c2 / (s_lat * s_inj) END FROM m
 UNION ALL
 SELECT 'longitude', 'injuryIndex', CASE WHEN n >= 2 AND s_lon * s_inj > 0 THEN c3 / (s_lon * s_inj) END FROM m"""
+
+REPORT_CSV_ROUNDTRIP_SQL = COUNT_BY_TYPE_SQL
+
+LAKE_REPORTS_SQL = f"""SELECT 'animaltype' AS report, count(DISTINCT animalType) AS rows FROM sighting_lake
+UNION ALL SELECT 'avgInjury', count(DISTINCT animalType) FROM sighting_lake
+UNION ALL SELECT 'geoAnalysis', count(DISTINCT {_QUADRANT}) FROM sighting_lake
+UNION ALL SELECT 'topAnimals', least(3, count(DISTINCT animalType)) FROM sighting_lake
+UNION ALL SELECT 'animalDensity', count(*) FROM (
+    SELECT DISTINCT latitude + 0.0, longitude + 0.0, animalType FROM sighting_lake)
+UNION ALL SELECT 'injurySeverity', count(DISTINCT {_SEVERITY}) FROM sighting_lake"""
+
+LAKE_COMPACTION_SQL = """SELECT id, timestamp, latitude + 0.0 AS latitude, longitude + 0.0 AS longitude,
+       injuryIndex + 0.0 AS injuryIndex, animalType, count(*) AS copies
+FROM sighting_lake GROUP BY 1, 2, 3, 4, 5, 6"""
