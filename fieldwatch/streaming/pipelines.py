@@ -273,15 +273,30 @@ def read_live_counts(spark: SparkSession, table: str) -> DataFrame:
 
 
 def start_dedup_by_id(
-    stream: DataFrame, lake_root: str, checkpoint: str, trigger: Trigger | None = None
+    stream: DataFrame,
+    lake_root: str,
+    checkpoint: str,
+    trigger: Trigger | None = None,
+    within: str | None = None,
 ) -> StreamingQuery:
     """Archive each observation id once, however late or often it arrives.
 
-    The state store keeps every id seen; the Parquet file sink with its checkpoint
-    makes the output exactly-once, so a restart emits no id twice.
+    By default the state store keeps every id seen (on a cluster, use the RocksDB
+    state store provider for it); the Parquet file sink with its checkpoint makes the
+    output exactly-once, so a restart emits no id twice. With ``within`` (for example
+    "7 days") ids are only remembered for that long in topic time, which bounds the
+    state: a repeat arriving later than that is archived again, and records later than
+    the watermark are left out.
     """
-    valid = parse_records(stream).where(F.col("accepted")).select(*OBSERVATION_FIELDS)
-    first = valid.dropDuplicates(["id"])
+    valid = parse_records(stream).where(F.col("accepted"))
+    if within:
+        first = (
+            valid.withWatermark("record_time", within)
+            .dropDuplicatesWithinWatermark(["id"])
+            .select(*OBSERVATION_FIELDS)
+        )
+    else:
+        first = valid.select(*OBSERVATION_FIELDS).dropDuplicates(["id"])
     return (
         first.writeStream.format("parquet")
         .option("path", lake_root)

@@ -299,3 +299,14 @@ def test_archive_by_date_is_idempotent_over_replays(spark, data_root):
     back = lake_io.read_lake(spark, lake_root, layout="date").drop("date")
     got = [tuple(r)[:6] for r in back.collect()]
     assert_rows_equal(got, list(valid_records(root).values()), rel=0, abs_tol=0)
+
+
+def test_dedup_by_id_with_a_bounded_window(spark, data_root):
+    root = os.path.join(data_root, "odd")
+    work = tempfile.mkdtemp(prefix="dedup-window-")
+    stream = read_topic(spark, streams.topic_transport(spark, root))
+    pipelines.start_dedup_by_id(
+        stream, os.path.join(work, "lake"), os.path.join(work, "ckpt"), pipelines.AVAILABLE_NOW, within="3650 days"
+    ).awaitTermination()
+    got = spark.read.parquet(os.path.join(work, "lake")).collect()
+    assert len(got) == len({f[0] for f in valid_records(root).values()})
