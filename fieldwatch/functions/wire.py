@@ -122,7 +122,7 @@ def parse_message(value: str | Column = "value") -> Column:
     accepted = _accepted(raw, text, first, last, j)
     return F.struct(
         accepted.alias("accepted"),
-        F.when(~accepted, reject_reason(raw, text, trimmed)).alias("reason"),
+        F.when(~accepted, reject_reason(raw, text, trimmed, j)).alias("reason"),
         *_fields(accepted, j),
     )
 
@@ -152,14 +152,20 @@ def with_parsed(df: DataFrame, value: str = "value", keep_value: bool = False) -
     out = staged.select(
         *base,
         "accepted",
-        F.when(~accepted, reject_reason(raw, F.col("_text"), F.col("_trimmed"))).alias("reason"),
+        F.when(~accepted, reject_reason(raw, F.col("_text"), F.col("_trimmed"), j)).alias("reason"),
         *_fields(accepted, j),
     )
     return out if keep_value or value not in base else out.drop(value)
 
 
-def reject_reason(raw: Column, text: Column, trimmed: Column) -> Column:
-    """First reject class that applies to a message known to be invalid."""
+def reject_reason(raw: Column, text: Column, trimmed: Column, parsed: Column | None = None) -> Column:
+    """First reject class that applies to a message known to be invalid.
+
+    ``parsed`` is the message's ``from_json`` struct when the caller has it. The
+    variant parser refuses objects with a repeated key, which ``from_json`` reads with
+    the last value winning; such an object is classed from ``parsed`` instead, so a
+    repeated key alone never makes a message malformed.
+    """
     v = F.try_parse_json(text)
     first = trimmed.substr(1, 1)
     last = F.right(trimmed, F.lit(1))
@@ -173,10 +179,20 @@ def reject_reason(raw: Column, text: Column, trimmed: Column) -> Column:
     for name in OBSERVATION_FIELDS:
         field = F.try_variant_get(v, f"$.{name}", "variant")
         missing = missing | field.isNull() | F.is_variant_null(field)
+    if parsed is None:
+        repeated_key = F.lit(False)
+        missing_in_parsed = F.lit(False)
+    else:
+        repeated_key = v.isNull() & parsed["_corrupt"].isNull() & (first == F.lit("{")) & (last == F.lit("}"))
+        missing_in_parsed = ~_present(parsed["id"]) | ~_present(parsed["animalType"])
+        for name in ("timestamp", "latitude", "longitude", "injuryIndex"):
+            missing_in_parsed = missing_in_parsed | parsed[name].isNull()
     return (
         F.when(raw.isNull() | (F.length(raw) == 0), F.lit(REASON_EMPTY))
-        .when(text.isNull() | v.isNull() | ~complete, F.lit(REASON_MALFORMED))
+        .when(text.isNull() | (v.isNull() & ~repeated_key) | ~complete, F.lit(REASON_MALFORMED))
         .when(first != F.lit("{"), F.lit(REASON_NOT_OBJECT))
+        .when(repeated_key & missing_in_parsed, F.lit(REASON_MISSING_FIELD))
+        .when(repeated_key, F.lit(REASON_WRONG_TYPE))
         .when(missing, F.lit(REASON_MISSING_FIELD))
         .otherwise(F.lit(REASON_WRONG_TYPE))
     )

@@ -120,6 +120,10 @@ def test_edge_messages(spark):
         (b"\xff\xfe\x00junk", "malformed"),
         (b"", "empty"),
         (None, "empty"),
+        (b'{"id":"a","id":"b","timestamp":1,"latitude":1,"longitude":2,"injuryIndex":9,"animalType":"C"}', None),
+        (b'{"id":"a","id":"b","timestamp":1}', "missing_field"),
+        (b'{"id":"a","id":null,"timestamp":1,"latitude":1,"longitude":2,"injuryIndex":9,"animalType":"C"}', "missing_field"),
+        (b'{"id":"a","id":"b","timestamp":1,"latitude":1,"longitude":2,"injuryIndex":9,"animalType":3}', "wrong_type"),
     ]
     rows = [(b"k", v, "t", 0, i, None, 0) for i, (v, _) in enumerate(cases)]
     df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
@@ -129,3 +133,4 @@ def test_edge_messages(spark):
         assert got[i].accepted == (reason is None)
         assert classify(value)[0] == reason, value
     assert got[2].id == "7"
+    assert got[25].id == "b"  # a repeated key keeps its last value
