@@ -53,6 +53,10 @@ _PARSE_OPTIONS = {
 
 # Variant type names of JSON integers (a big integer is an unscaled decimal).
 _INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
+# A closing brace followed (after white space) by the start of another JSON value:
+# impossible in one valid JSON text except inside a string, so rows without it cannot
+# hold a second value after their object.
+_SECOND_VALUE = r'\}[ \t\n\r]*[\{\["0-9tfn-]'
 # A JSON scalar that is not a string, object or array, alone on the line.
 _JSON_SCALAR = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
 
@@ -71,6 +75,17 @@ def _present(v: Column) -> Column:
     return v.isNotNull() & ~F.is_variant_null(v)
 
 
+def _single_value(text: Column) -> Column:
+    """False when ``text`` holds a second JSON value after the first one.
+
+    Only rows with a brace followed by the start of another value are checked, by
+    wrapping the text in brackets: one value makes an array of length one, two values
+    without a comma make invalid JSON.
+    """
+    wrapped = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(text.rlike(_SECOND_VALUE), F.coalesce(wrapped == F.lit(1), F.lit(False))).otherwise(F.lit(True))
+
+
 def _accepted(raw: Column, text: Column, first: Column, last: Column, j: Column) -> Column:
     id_type = F.schema_of_variant(j["id"])
     ok = (
@@ -80,6 +95,7 @@ def _accepted(raw: Column, text: Column, first: Column, last: Column, j: Column)
         & (first == F.lit("{"))
         & (last == F.lit("}"))
         & j["_corrupt"].isNull()
+        & _single_value(text)
         & _present(j["id"])
         & (id_type.rlike(r"^STRING$") | id_type.rlike(_INTEGER_TYPE))
         & j["timestamp"].isNotNull()
@@ -170,7 +186,7 @@ def reject_reason(raw: Column, text: Column, trimmed: Column, parsed: Column | N
     first = trimmed.substr(1, 1)
     last = F.right(trimmed, F.lit(1))
     complete = (
-        F.when(first == F.lit("{"), last == F.lit("}"))
+        F.when(first == F.lit("{"), (last == F.lit("}")) & _single_value(text))
         .when(first == F.lit("["), last == F.lit("]"))
         .when(first == F.lit('"'), (last == F.lit('"')) & (F.length(trimmed) > 1))
         .otherwise(trimmed.rlike(_JSON_SCALAR))

@@ -124,6 +124,9 @@ def test_edge_messages(spark):
         (b'{"id":"a","id":"b","timestamp":1}', "missing_field"),
         (b'{"id":"a","id":null,"timestamp":1,"latitude":1,"longitude":2,"injuryIndex":9,"animalType":"C"}', "missing_field"),
         (b'{"id":"a","id":"b","timestamp":1,"latitude":1,"longitude":2,"injuryIndex":9,"animalType":3}', "wrong_type"),
+        (b'{"id":"a","timestamp":1,"latitude":1,"longitude":2,"injuryIndex":9,"animalType":"C"} {"x":1}', "malformed"),
+        (b'{"id":"a","timestamp":1,"latitude":1,"longitude":2,"injuryIndex":9,"animalType":"C"}{"x":1}', "malformed"),
+        (b'{"id":"a","timestamp":1,"latitude":1,"longitude":2,"injuryIndex":9,"animalType":"C","note":"} {"}', None),
     ]
     rows = [(b"k", v, "t", 0, i, None, 0) for i, (v, _) in enumerate(cases)]
     df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
