@@ -54,30 +54,41 @@ def exact_quantile(
     count is checked against ``broadcast_limit`` (a shuffle join otherwise).
     """
     data = df.select(*keys, normalize_zero(value).alias("_v")).where(F.col("_v").isNotNull())
+    finite_v = F.when(~F.isnan(F.col("_v")), F.col("_v"))
     counts = data.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")
+        F.count(F.lit(1)).alias("n"),
+        F.count(finite_v).alias("finite"),
+        F.min(finite_v).alias("lo"),
+        F.max(finite_v).alias("hi"),
     )
     pos = (F.col("n") - F.lit(1)) * F.lit(float(q))
-    state = counts.select(
+    ranked = counts.select(
         *keys,
         "n",
+        "finite",
         F.floor(pos).cast("long").alias("r_lo"),
         F.ceil(pos).cast("long").alias("r_hi"),
         "lo",
         "hi",
-        F.lit(0).cast("long").alias("below"),
-        F.col("n").alias("c"),
     )
     checkpoint_root(df.sparkSession)
+    # NaN sorts above every number: a quantile whose ranks reach the NaN rows is NaN,
+    # and the search below runs over the finite values only (NaN fails lo <= v <= hi)
+    nan_result = ranked.where(F.col("r_hi") >= F.col("finite")).select(
+        *keys, "n", F.lit(float("nan")).alias("a"), F.lit(float("nan")).alias("b")
+    )
+    state = ranked.where(F.col("r_hi") < F.col("finite")).select(
+        *keys, "n", "r_lo", "r_hi", "lo", "hi", F.lit(0).cast("long").alias("below"), F.col("finite").alias("c")
+    )
 
     def against(small: DataFrame) -> DataFrame:
         side = F.broadcast(small) if small.count() <= broadcast_limit else small
         return data.join(side, keys).where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
 
-    settled: DataFrame | None = None
+    settled: DataFrame = nan_result.checkpoint(eager=True)
     for _ in range(max_passes):
         state = state.checkpoint(eager=True)
-        single = (F.col("lo") == F.col("hi")) | F.isnan(F.col("lo"))
+        single = F.col("lo") == F.col("hi")
         done_now = state.where(single).select(
             *keys, "n", F.col("lo").alias("a"), F.col("lo").alias("b")
         )
@@ -94,7 +105,7 @@ def exact_quantile(
             )
             done_now = done_now.unionByName(picked)
         done_now = done_now.checkpoint(eager=True)
-        settled = done_now if settled is None else settled.unionByName(done_now)
+        settled = settled.unionByName(done_now)
         open_state = state.where(~single & (F.col("c") > finish_rows)).drop("c")
         if open_state.isEmpty():
             break
@@ -120,7 +131,6 @@ def exact_quantile(
         )
     else:
         raise RuntimeError("exact_quantile did not converge")
-    assert settled is not None
     frac = pos - F.floor(pos)
     if q == 0.5:
         result = F.when(F.col("a") == F.col("b"), F.col("a")).otherwise((F.col("a") + F.col("b")) / F.lit(2.0))

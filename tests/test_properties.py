@@ -91,3 +91,21 @@ def test_exact_median_matches_sorting(spark, rows):
         n = len(vals)
         want = vals[n // 2] if n % 2 else (vals[n // 2 - 1] + vals[n // 2]) / 2
         assert math.isclose(got[k], want, rel_tol=0, abs_tol=1e-12), (k, vals)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(kind, st.one_of(st.just(float("nan")), st.floats(min_value=-5, max_value=260, allow_nan=False))), min_size=1, max_size=60))
+def test_exact_median_with_nan_sorted_last(spark, rows):
+    df = spark.createDataFrame(rows, "animalType string, injuryIndex double")
+    got = {r.animalType: r.m for r in stats.exact_quantile(df, ["animalType"], "injuryIndex", 0.5, "m", buckets=3, finish_rows=4).collect()}
+    groups = {}
+    for k, v in rows:
+        groups.setdefault(k, []).append(v + 0.0)
+    for k, vals in groups.items():
+        vals.sort(key=lambda x: (math.isnan(x), x))
+        n = len(vals)
+        want = vals[n // 2] if n % 2 else (vals[n // 2 - 1] + vals[n // 2]) / 2
+        if math.isnan(want):
+            assert math.isnan(got[k]), (k, vals, got[k])
+        else:
+            assert math.isclose(got[k], want, rel_tol=0, abs_tol=1e-12), (k, vals, got[k])
