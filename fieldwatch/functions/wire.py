@@ -165,13 +165,16 @@ def with_parsed(df: DataFrame, value: str = "value", keep_value: bool = False) -
         "*", _accepted(raw, F.col("_text"), F.col("_first"), F.col("_last"), j).alias("accepted")
     )
     accepted = F.col("accepted")
-    out = staged.select(
-        *base,
-        "accepted",
+    verdict = F.struct(
+        accepted.alias("accepted"),
         F.when(~accepted, reject_reason(raw, F.col("_text"), F.col("_trimmed"), j)).alias("reason"),
         *_fields(accepted, j),
     )
-    return out if keep_value or value not in base else out.drop(value)
+    # The verdict leaves through a generator: Catalyst does not push filters on
+    # generated columns below it, so a later filter such as "accepted" reads the
+    # computed column instead of re-running the parse inside the filter.
+    kept = [c for c in base if keep_value or c != value]
+    return staged.select(*kept, F.inline(F.array(verdict)))
 
 
 def reject_reason(raw: Column, text: Column, trimmed: Column, parsed: Column | None = None) -> Column:
