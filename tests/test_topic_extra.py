@@ -73,3 +73,24 @@ def test_deliver_alerts_records_one_outcome_per_alert(spark, data_root):
     assert sorted((r.partition, r.offset) for r in out) == want
     assert {r.status for r in out} <= {"sent", "failed"}
     assert all((r.status == "sent") == (r.error is None) for r in out)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_deciles_rank_bound(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    scores = collections.defaultdict(list)
+    for r in pq.read_table(os.path.join(root, "sighting_lake.parquet")).to_pylist():
+        scores[r["animalType"]].append(r["injuryIndex"] + 0.0)
+    rows = lake.injury_deciles_by_type(spark, root).collect()
+    assert len(rows) == 9 * len(scores)
+    last = {}
+    for r in sorted(rows, key=lambda r: (r.animalType, r.quantile)):
+        vals = sorted(scores[r.animalType])
+        n = len(vals)
+        lo = sum(1 for v in vals if v < r.value)
+        hi = sum(1 for v in vals if v <= r.value)
+        slack = max(1.0, 0.001 * n)
+        assert r.value in vals
+        assert lo - slack <= r.quantile * n <= hi + slack, (r, lo, hi)
+        assert r.value >= last.get(r.animalType, float("-inf"))
+        last[r.animalType] = r.value
