@@ -310,3 +310,23 @@ def test_dedup_by_id_with_a_bounded_window(spark, data_root):
     ).awaitTermination()
     got = spark.read.parquet(os.path.join(work, "lake")).collect()
     assert len(got) == len({f[0] for f in valid_records(root).values()})
+
+
+def test_alert_stream_without_seen_table_when_copies_stay_in_one_batch(spark, data_root):
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    root = os.path.join(data_root, "odd")
+    work = tempfile.mkdtemp(prefix="alerts-live-")
+    df = spark.read.schema(ENVELOPE).parquet(os.path.join(root, "sensor_messages.parquet"))
+    # one file per topic partition, so every copy of a record lands in the same batch
+    df.repartition(4, "partition").write.parquet(os.path.join(work, "parts"))
+    flat = os.path.join(work, "flat")
+    os.makedirs(flat)
+    for i, f in enumerate(sorted(x for x in os.listdir(os.path.join(work, "parts")) if x.endswith(".parquet"))):
+        shutil.copy(os.path.join(work, "parts", f), os.path.join(flat, f"part-{i:03d}.parquet"))
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    for _ in range(2):
+        stream = read_topic(spark, FileTransport(flat, max_files_per_trigger=1))
+        pipelines.start_alerts(stream, FailOn(None), out, ckpt, pipelines.AVAILABLE_NOW, skip_seen=False).awaitTermination()
+    want = sorted((p, o) for (p, o), f in valid_records(root).items() if f[4] > 80)
+    assert sorted((r.partition, r.offset) for r in pipelines.read_alerts(spark, out).collect()) == want
+    assert not os.path.exists(os.path.join(out, "seen"))
