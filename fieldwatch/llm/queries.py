@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwatch.llm import decontaminate, quality, warc
+from fieldwatch.llm import decontaminate, quality, repeats, warc
 from fieldwatch.llm.store import read_table
 from fieldwatch.session import new_work_dir
 
@@ -44,3 +44,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     trusted = read_table(spark, folder, "labels").where("quality = 1")
     return quality.judge(docs, quality.fit_log_ratios(docs, trusted)).select("doc_id", "quality.*")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that each document repeats from earlier ones, and a digest of what is left."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    kept = repeats.remove_repeats(docs, join=" ", into="repeats")
+    return kept.select("doc_id", "repeats.n_words", "repeats.n_removed", F.sha2("text", 256).alias("kept_sha256"))
