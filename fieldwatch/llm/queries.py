@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwatch.llm import decontaminate, quality, repeats, warc
+from fieldwatch.llm import decontaminate, near_duplicates, quality, repeats, warc
 from fieldwatch.llm.store import read_table
 from fieldwatch.session import new_work_dir
 
@@ -51,3 +51,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     kept = repeats.remove_repeats(docs, join=" ", into="repeats")
     return kept.select("doc_id", "repeats.n_words", "repeats.n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-identical documents that each document belongs to."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = near_duplicates.near_duplicates(docs, shingle=4)
+    return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"), "kept")
