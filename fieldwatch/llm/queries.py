@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwatch.llm import decontaminate, near_duplicates, quality, repeats, warc
+from fieldwatch.llm.pieces import tokenizer_file
 from fieldwatch.llm.store import read_table
+from fieldwatch.llm.token_files import read_tokens, write_tokens
 from fieldwatch.session import new_work_dir
 
 
@@ -58,3 +60,11 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     found = near_duplicates.near_duplicates(docs, shingle=4)
     return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"), "kept")
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids to flat files, and describe them as read back."""
+    path = new_work_dir(spark, "tokens")
+    docs = read_table(spark, folder, "documents")
+    write_tokens(docs, path, tokenizer_file("word_bpe_49k.json"), end=2)
+    return read_tokens(spark, path).select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
