@@ -42,14 +42,14 @@ def cut(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
 class Remembered:
     """Results for pieces, computed for many new ones at a time by ``compute``."""
 
-    def __init__(self, compute: Callable[[list[str]], list]):
+    def __init__(self, compute: Callable[[list], list]):
         self.compute, self.known = compute, {}
 
-    def __call__(self, pieces: list[str]) -> list:
+    def __call__(self, pieces: list) -> list:
         if len(self.known) > REMEMBERED:
             self.known = {}
         known = self.known
-        new = [piece for piece in pieces if piece not in known]
+        new = list({piece: None for piece in pieces if piece not in known})
         known.update(zip(new, self.compute(new)))
         return [known[piece] for piece in pieces]
 

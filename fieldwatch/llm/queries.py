@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwatch.llm import decontaminate, near_duplicates, quality, repeats, warc
+from fieldwatch.llm import codec, decontaminate, near_duplicates, quality, repeats, token_counts, warc
 from fieldwatch.llm.pieces import tokenizer_file
 from fieldwatch.llm.store import read_table
 from fieldwatch.llm.token_files import read_tokens, write_tokens
@@ -68,3 +68,18 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     write_tokens(docs, path, tokenizer_file("word_bpe_49k.json"), end=2)
     return read_tokens(spark, path).select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds a context of 1,024 tokens."""
+    docs = read_table(spark, folder, "documents")
+    counts = token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids and of the text they decode to."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    coded = codec.encode_and_decode(docs, tokenizer_file("word_bpe_49k.json"))
+    decoded = F.sha2("tokens.decoded", 256).alias("decoded_sha256")
+    return coded.select("doc_id", "tokens.n_tokens", F.sha2("tokens.ids", 256).alias("ids_sha256"), decoded)
