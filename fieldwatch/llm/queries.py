@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwatch.llm import codec, decontaminate, near_duplicates, quality, repeats, token_counts, warc
+from fieldwatch.llm import codec, decontaminate, near_duplicates, neighbours, quality, repeats, token_counts, warc
 from fieldwatch.llm.pieces import tokenizer_file
 from fieldwatch.llm.store import read_table
 from fieldwatch.llm.token_files import read_tokens, write_tokens
@@ -83,3 +83,12 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     coded = codec.encode_and_decode(docs, tokenizer_file("word_bpe_49k.json"))
     decoded = F.sha2("tokens.decoded", 256).alias("decoded_sha256")
     return coded.select("doc_id", "tokens.n_tokens", F.sha2("tokens.ids", 256).alias("ids_sha256"), decoded)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document; a fifth of the labels is held out by a checksum of the id."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    scored = neighbours.score_by_neighbours(docs, labels, "toxic")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
