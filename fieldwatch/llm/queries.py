@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwatch.llm import codec, decontaminate, near_duplicates, neighbours, quality, repeats, token_counts, warc
+from fieldwatch.llm import codec, decontaminate, language_model, near_duplicates, neighbours, quality, repeats, token_counts, warc
 from fieldwatch.llm.pieces import tokenizer_file
 from fieldwatch.llm.store import read_table
 from fieldwatch.llm.token_files import read_tokens, write_tokens
@@ -92,3 +92,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").where(~held_out)
     scored = neighbours.score_by_neighbours(docs, labels, "toxic")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each document; a seventh is held out by a checksum of the id."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scored = language_model.score_documents(read_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
