@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
+DAYS_IN_400_YEARS = 146_097
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -45,8 +46,11 @@ def iso_weekday(seconds: str | Column) -> Column:
 
 
 def utc_month(seconds: str | Column) -> Column:
-    """UTC calendar month (1-12) of an epoch-second value."""
-    return F.month(utc_date(seconds))
+    """UTC calendar month (1-12) of an epoch-second value of any size.
+
+    The calendar repeats after 400 years, so the day is taken within one such cycle.
+    """
+    return F.month(F.date_from_unix_date(F.pmod(epoch_day(seconds), F.lit(DAYS_IN_400_YEARS)).cast("int")))
 
 
 def timestamp_utc_date(ts: str | Column) -> Column:

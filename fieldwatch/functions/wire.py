@@ -53,10 +53,8 @@ _PARSE_OPTIONS = {
 
 # Variant type names of JSON integers (a big integer is an unscaled decimal).
 _INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
-# A closing brace followed (after white space) by the start of another JSON value:
-# impossible in one valid JSON text except inside a string, so rows without it cannot
-# hold a second value after their object.
-_SECOND_VALUE = r'\}[ \t\n\r]*[\{\["0-9tfn-]'
+# Stands behind the message in an array, to tell whether the message is one value.
+_MARKER = "fieldwatch:end-of-message"
 # A JSON scalar that is not a string, object or array, alone on the line.
 _JSON_SCALAR = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
 
@@ -76,14 +74,19 @@ def _present(v: Column) -> Column:
 
 
 def _single_value(text: Column) -> Column:
-    """False when ``text`` holds a second JSON value after the first one.
+    """False when ``text`` holds anything but white space after its first JSON value.
 
-    Only rows with a brace followed by the start of another value are checked, by
-    wrapping the text in brackets: one value makes an array of length one, two values
-    without a comma make invalid JSON.
+    A marker is put behind the text in an array: it is the second element only if the
+    text is exactly one value.
     """
-    wrapped = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(text.rlike(_SECOND_VALUE), F.coalesce(wrapped == F.lit(1), F.lit(False))).otherwise(F.lit(True))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]'))
+    return F.coalesce(F.get_json_object(wrapped, "$[1]") == F.lit(_MARKER), F.lit(False))
+
+
+def _long_id(text: Column, id_type: Column) -> Column:
+    """Digits of an integer id with more of them than a decimal holds, else null."""
+    digits = F.from_json(text, "id string")["id"]
+    return F.when((id_type == F.lit("DOUBLE")) & digits.rlike("^-?[0-9]+$"), digits)
 
 
 def _accepted(raw: Column, text: Column, first: Column, last: Column, j: Column) -> Column:
@@ -97,7 +100,7 @@ def _accepted(raw: Column, text: Column, first: Column, last: Column, j: Column)
         & j["_corrupt"].isNull()
         & _single_value(text)
         & _present(j["id"])
-        & (id_type.rlike(r"^STRING$") | id_type.rlike(_INTEGER_TYPE))
+        & (id_type.rlike(r"^STRING$") | id_type.rlike(_INTEGER_TYPE) | _long_id(text, id_type).isNotNull())
         & j["timestamp"].isNotNull()
         & j["latitude"].isNotNull()
         & j["longitude"].isNotNull()
@@ -108,12 +111,12 @@ def _accepted(raw: Column, text: Column, first: Column, last: Column, j: Column)
     return F.coalesce(ok, F.lit(False))
 
 
-def _fields(accepted: Column, j: Column) -> list[Column]:
+def _fields(accepted: Column, text: Column, j: Column) -> list[Column]:
     def keep(c: Column) -> Column:
         return F.when(accepted, c)
 
     return [
-        keep(F.variant_get(j["id"], "$", "string")).alias("id"),
+        keep(F.coalesce(_long_id(text, F.schema_of_variant(j["id"])), F.variant_get(j["id"], "$", "string"))).alias("id"),
         keep(j["timestamp"]).alias("timestamp"),
         keep(j["latitude"]).alias("latitude"),
         keep(j["longitude"]).alias("longitude"),
@@ -139,7 +142,7 @@ def parse_message(value: str | Column = "value") -> Column:
     return F.struct(
         accepted.alias("accepted"),
         F.when(~accepted, reject_reason(raw, text, trimmed, j)).alias("reason"),
-        *_fields(accepted, j),
+        *_fields(accepted, text, j),
     )
 
 
@@ -168,7 +171,7 @@ def with_parsed(df: DataFrame, value: str = "value", keep_value: bool = False) -
     verdict = F.struct(
         accepted.alias("accepted"),
         F.when(~accepted, reject_reason(raw, F.col("_text"), F.col("_trimmed"), j)).alias("reason"),
-        *_fields(accepted, j),
+        *_fields(accepted, F.col("_text"), j),
     )
     # The verdict leaves through a generator: Catalyst does not push filters on
     # generated columns below it, so a later filter such as "accepted" reads the

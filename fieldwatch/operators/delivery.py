@@ -41,17 +41,17 @@ OUTCOME = T.StructType(
 
 
 class DryRunSender:
-    """A sender that accepts every message it is allowed to send.
+    """A sender that accepts every message.
 
-    Messages longer than ``max_length`` characters are refused the way a chat service
-    refuses them, so oversized alerts show up as failures in the outbox.
+    With ``max_length``, longer messages are refused the way a chat service refuses
+    them, so oversized alerts show up as failures in the outbox.
     """
 
-    def __init__(self, max_length: int = 4096):
+    def __init__(self, max_length: int | None = None):
         self.max_length = max_length
 
     def __call__(self, alert_id: str, message: str) -> None:
-        if len(message) > self.max_length:
+        if self.max_length is not None and len(message) > self.max_length:
             raise ValueError("HTTP 400 Bad Request: message is too long")
 
 

@@ -54,10 +54,13 @@ def exact_quantile(
     count is checked against ``broadcast_limit`` (a shuffle join otherwise).
     """
     data = df.select(*keys, normalize_zero(value).alias("_v")).where(F.col("_v").isNotNull())
-    finite_v = F.when(~F.isnan(F.col("_v")), F.col("_v"))
+    top, bottom = F.lit(float("inf")), F.lit(float("-inf"))
+    finite_v = F.when((F.col("_v") > bottom) & (F.col("_v") < top), F.col("_v"))
     counts = data.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("_v") == bottom).alias("lowest"),
         F.count(finite_v).alias("finite"),
+        F.count_if(F.col("_v") == top).alias("highest"),
         F.min(finite_v).alias("lo"),
         F.max(finite_v).alias("hi"),
     )
@@ -65,27 +68,34 @@ def exact_quantile(
     ranked = counts.select(
         *keys,
         "n",
+        "lowest",
         "finite",
+        "highest",
         F.floor(pos).cast("long").alias("r_lo"),
         F.ceil(pos).cast("long").alias("r_hi"),
         "lo",
         "hi",
     )
     checkpoint_root(df.sparkSession)
-    # NaN sorts above every number: a quantile whose ranks reach the NaN rows is NaN,
-    # and the search below runs over the finite values only (NaN fails lo <= v <= hi)
-    nan_result = ranked.where(F.col("r_hi") >= F.col("finite")).select(
-        *keys, "n", F.lit(float("nan")).alias("a"), F.lit(float("nan")).alias("b")
-    )
-    state = ranked.where(F.col("r_hi") < F.col("finite")).select(
-        *keys, "n", "r_lo", "r_hi", "lo", "hi", F.lit(0).cast("long").alias("below"), F.col("finite").alias("c")
+    # In order come -Infinity, finite values, Infinity and NaN. Only two finite values need
+    # the search below; else the ranks fall on a known value or on the end of the finite ones.
+    begin, end = F.col("lowest"), F.col("lowest") + F.col("finite")
+
+    def at(rank: str, finite: str) -> Column:
+        known = F.when(F.col(rank) < begin, bottom).when(F.col(rank) < end, F.col(finite))
+        return known.when(F.col(rank) < end + F.col("highest"), top).otherwise(F.lit(float("nan")))
+
+    searched = (F.col("r_lo") >= begin) & (F.col("r_hi") < end)
+    known_result = ranked.where(~searched).select(*keys, "n", at("r_lo", "hi").alias("a"), at("r_hi", "lo").alias("b"))
+    state = ranked.where(searched).select(
+        *keys, "n", "r_lo", "r_hi", "lo", "hi", begin.cast("long").alias("below"), F.col("finite").alias("c")
     )
 
     def against(small: DataFrame) -> DataFrame:
         side = F.broadcast(small) if small.count() <= broadcast_limit else small
         return data.join(side, keys).where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
 
-    settled: DataFrame = nan_result.checkpoint(eager=True)
+    settled: DataFrame = known_result.checkpoint(eager=True)
     for _ in range(max_passes):
         state = state.checkpoint(eager=True)
         single = F.col("lo") == F.col("hi")
@@ -109,8 +119,9 @@ def exact_quantile(
         open_state = state.where(~single & (F.col("c") > finish_rows)).drop("c")
         if open_state.isEmpty():
             break
-        width = F.col("hi") - F.col("lo")
-        raw_b = F.floor((F.col("_v") - F.col("lo")) / width * F.lit(float(buckets)))
+        # halves, so that the widest range still has a finite width
+        width = F.col("hi") / 2 - F.col("lo") / 2
+        raw_b = F.floor((F.col("_v") / 2 - F.col("lo") / 2) / width * F.lit(float(buckets)))
         bucket = F.when(width > 0, F.least(raw_b, F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
         hist = against(open_state).groupBy(*keys, "n", "r_lo", "r_hi", "below", bucket.alias("bk")).agg(
             F.count(F.lit(1)).alias("cnt"), F.min("_v").alias("bmin"), F.max("_v").alias("bmax")

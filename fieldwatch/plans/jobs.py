@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import time as _time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,6 +157,11 @@ def publish_observations(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- resume after a stop
 
 
+def _new_batch_id() -> int:
+    """An id of its own for a run that writes to an outbox: the time in microseconds."""
+    return _time.time_ns() // 1000
+
+
 def run_archive_resume(
     records: DataFrame, commits: DataFrame, lake_root: str, commits_root: str, now: _dt.datetime | None = None
 ) -> DataFrame:
@@ -169,8 +175,9 @@ def run_archive_resume(
     todo = offsets.records_to_archive(valid, commits, ARCHIVER_GROUP, records).cache()
     if not todo.isEmpty():
         lake_io.write_date_lake(todo, lake_root, mode="append")
+    if not records.isEmpty():
         stamp = now or _dt.datetime.now(_dt.timezone.utc)
-        offsets.next_commits(todo, ARCHIVER_GROUP, TOPIC, stamp).write.mode("append").parquet(commits_root)
+        offsets.next_commits(records, ARCHIVER_GROUP, TOPIC, stamp).write.mode("append").parquet(commits_root)
     return todo
 
 
@@ -191,24 +198,27 @@ def run_alert_resume(
     sender: delivery.Sender,
     outbox_root: str,
     commits_root: str,
-    batch_id: int = 0,
+    batch_id: int | None = None,
     now: _dt.datetime | None = None,
 ) -> DataFrame:
     """Deliver the alerts the alerter has not passed, record outcomes, then commit.
 
-    Alerts whose id the outbox already shows as sent are skipped. Outcomes are written
+    Every record read counts as passed, alerting or not. Alerts whose id the outbox already
+    shows as sent are skipped. A run has a batch id of its own, unless given one, and never
+    replaces the outcomes of another. Outcomes are written
     to ``outbox_root/batch_id=<n>`` before the commits, and the outcome rows are read
     back from there, so the sender runs once per alert.
     """
+    batch_id = _new_batch_id() if batch_id is None else batch_id
     valid = messages.valid_observations(records)
     todo = offsets.alerts_to_resume(valid, commits, outbox, ALERTER_GROUP, records).cache()
     outcomes = delivery.outbox_rows(delivery.deliver(todo, sender), batch_id).drop("batch_id")
     target = os.path.join(outbox_root, f"batch_id={batch_id}")
-    outcomes.write.mode("overwrite").parquet(target)
+    outcomes.write.mode("errorifexists").parquet(target)
     written = outbox.sparkSession.read.parquet(target)
-    if not written.isEmpty():
+    if not records.isEmpty():
         stamp = now or _dt.datetime.now(_dt.timezone.utc)
-        offsets.next_commits(written, ALERTER_GROUP, TOPIC, stamp).write.mode("append").parquet(commits_root)
+        offsets.next_commits(records, ALERTER_GROUP, TOPIC, stamp).write.mode("append").parquet(commits_root)
     return todo
 
 
@@ -286,7 +296,7 @@ def reconcile_topic_lake(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_redelivery(
-    records: DataFrame, outbox: DataFrame, sender: delivery.Sender, outbox_root: str, batch_id: int = 0
+    records: DataFrame, outbox: DataFrame, sender: delivery.Sender, outbox_root: str, batch_id: int | None = None
 ) -> DataFrame:
     """Send again every alert whose recorded attempts all failed; record the outcomes.
 
@@ -296,6 +306,7 @@ def run_redelivery(
     so only a sliver of the topic is parsed. Outcomes are written to
     ``outbox_root/batch_id=<n>`` and returned, read back.
     """
+    batch_id = _new_batch_id() if batch_id is None else batch_id
     listed = redelivery(outbox)
     keys = listed.select(F.encode(F.col("id"), "UTF-8").alias("key"))
     candidates = records.join(keys, "key", "left_semi").unionByName(records.where(F.col("key").isNull()))
@@ -304,9 +315,11 @@ def run_redelivery(
         F.min(F.struct("partition", "offset", "animalType", "injuryIndex")).alias("_r")
     ).select("id", "_r.partition", "_r.offset", "_r.animalType", "_r.injuryIndex")
     alerts = first.join(listed.select("id"), "id", "left_semi")
-    outcomes = delivery.outbox_rows(delivery.deliver(alerts, sender, attempt=2), batch_id).drop("batch_id")
+    attempts = outbox.groupBy("id").agg((F.max("attempt") + 1).cast("int").alias("attempt"))
+    sent = delivery.deliver(alerts, sender).drop("attempt").join(attempts, "id")
+    outcomes = delivery.outbox_rows(sent, batch_id).drop("batch_id")
     target = os.path.join(outbox_root, f"batch_id={batch_id}")
-    outcomes.write.mode("overwrite").parquet(target)
+    outcomes.write.mode("errorifexists").parquet(target)
     return records.sparkSession.read.parquet(target)
 
 
