@@ -33,6 +33,8 @@ BINS = BANDS * ROWS
 #: Rounds of comparisons: single bands, then pairs of bands 1, 2, ... apart. A pair that is
 #: left to the finer buckets shares none of them in 1 of 300 cases for each round.
 STEPS = 3
+#: Rows without a key get one from here on.
+NO_KEY = 1 << 62
 _TRIES = np.random.default_rng(7).integers(0, BINS, (4096, BINS))
 
 
@@ -123,14 +125,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     the sets of their ``shingle``-word sequences have a similarity of 0.8 or more; a shorter
     text is one sequence, and a text without words, or null, is linked with nothing.
     ``component`` is the smallest key that links lead to, and ``kept`` marks the document
-    with that key. Rows that share a key count as one document. Keys are integers; a row
-    without one takes part only as a copy of others, and is kept if it has no equal.
+    with that key. Rows that share a key count as one document. Keys are integers below
+    2**62; a row without one never names a component, and is kept if its own has no name.
     """
-    source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    stand_in = F.lit(NO_KEY) + F.pmod(F.xxhash64(text), F.lit(NO_KEY))
+    source = docs.select(F.coalesce(F.col(key).cast("long"), stand_in).alias("key"), F.col(text).alias("text"))
     rows = written(source.mapInArrow(_sketcher("text", shingle, False), "key long, n long, f1 long, f2 long, bands array<long>"), "sketches")
     # Equal sets are one node, however many documents have them.
     nodes = rows.where("n > 0").groupBy("f1", "f2").agg(F.min("key").alias("node"), F.first("n").alias("n"), F.first("bands").alias("bands"))
-    nodes = written(nodes.where("node is not null"), "nodes")
+    nodes = written(nodes, "nodes")
     members = _open(nodes.select("node", "n", F.explode("bands").alias("bucket")), None)
     sets = written(source.join(written(members.select("node").distinct(), "wanted"), F.col("key") == F.col("node"), "left_semi")
                    .mapInArrow(_sketcher("text", shingle, True), "node long, shingles array<long>").dropDuplicates(["node"]), "shingle-sets")
@@ -151,7 +154,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     named = nodes.select("f1", "f2", "node")
     named = named.join(groups, "node", "left").select("f1", "f2", F.coalesce("component", "node").alias("node"))
     out = rows.drop("bands").join(written(named, "groups"), ["f1", "f2"], "left")
-    component = F.when(F.col("n") > 0, F.col("node")).otherwise(F.col("key"))
-    return out.select(F.col("key").alias(key), F.col("n").alias("n_shingles"), component.alias("component")).withColumn(
+    named_only = lambda column: F.when(column < NO_KEY, column)
+    component = named_only(F.when(F.col("n") > 0, F.col("node")).otherwise(F.col("key")))
+    return out.select(named_only(F.col("key")).alias(key), F.col("n").alias("n_shingles"), component.alias("component")).withColumn(
         "kept", F.col("component").isNull() | F.col(key).eqNullSafe(F.col("component"))
     )
