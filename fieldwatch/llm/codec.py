@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fieldwatch.llm.merges import Encoder, byte_letters
-from fieldwatch.llm.pieces import Remembered, binary_rows, cut, laid_out
+from fieldwatch.llm.pieces import REMEMBERED, Remembered, binary_rows, cut, laid_out
 from fieldwatch.llm.splitting import merges_of, splitter
 from fieldwatch.llm.words import slices
 
@@ -56,7 +56,7 @@ def piece_codec(description: str) -> Remembered:
     if (name := hash(description)) not in _codecs:
         merges, split, decoder = merges_of(description), splitter(description), Decoder(description)
         encode = Encoder(merges).encode
-        words = Remembered(lambda new: [[word] if isinstance(word, int) else encode(merges.word(word)) for word in new])
+        words = Remembered(lambda new: [[word] if isinstance(word, int) else encode(merges.word(word)) for word in new], REMEMBERED // 4)
 
         def run(pieces: list[str]) -> list[tuple[bytes, str]]:
             parts = [split(piece) for piece in pieces]
@@ -67,7 +67,7 @@ def piece_codec(description: str) -> Remembered:
                 out.append((pack(f"<{len(ids)}I", *ids), decoder.decode(ids)))
             return out
 
-        _codecs[name] = Remembered(run)
+        _codecs[name] = Remembered(run, REMEMBERED // 4)
         _codecs[name].gap = decoder.gap
     return _codecs[name]
 

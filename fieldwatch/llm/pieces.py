@@ -42,11 +42,11 @@ def cut(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
 class Remembered:
     """Results for pieces, computed for many new ones at a time by ``compute``."""
 
-    def __init__(self, compute: Callable[[list], list]):
-        self.compute, self.known = compute, {}
+    def __init__(self, compute: Callable[[list], list], remembered: int = REMEMBERED):
+        self.compute, self.remembered, self.known = compute, remembered, {}
 
     def __call__(self, pieces: list) -> list:
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known = {}
         known = self.known
         new = list({piece: None for piece in pieces if piece not in known})
