@@ -76,7 +76,7 @@ class Merges:
         """Whether merging the symbols of two tokens in a row gives these two tokens."""
         known = self._apart.get((left, right))
         if known is None:
-            if len(self._apart) > 2_000_000:
+            if len(self._apart) > 500_000:
                 self._apart.clear()
             known = self.merge([*self.symbols[left], *self.symbols[right]]) == [left, right]
             self._apart[left, right] = known
@@ -149,7 +149,7 @@ class Counter:
     """
 
     #: States that are kept before compilation starts afresh.
-    KEPT = 1_000_000
+    KEPT = 250_000
 
     def __init__(self, merges: Merges):
         self.merges = merges

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldwatch.llm.merges import Counter
-from fieldwatch.llm.pieces import Remembered, cut
+from fieldwatch.llm.pieces import REMEMBERED, Remembered, cut
 from fieldwatch.llm.splitting import merges_of, splitter
 from fieldwatch.llm.words import slices
 
@@ -30,14 +30,14 @@ def chunk_counter(description: str) -> Remembered:
         merges, split = merges_of(description), splitter(description)
         count = Counter(merges).count
 
-        words = Remembered(lambda new: [1 if isinstance(word, int) else count(merges.word(word)) for word in new])
+        words = Remembered(lambda new: [1 if isinstance(word, int) else count(merges.word(word)) for word in new], REMEMBERED // 4)
 
         def run(chunks: list[str]) -> list[int]:
             parts = [split(chunk) for chunk in chunks]
             found = iter(words([word for part in parts for word in part]))
             return [sum(next(found) for _ in part) for part in parts]
 
-        _counters[name] = Remembered(run)
+        _counters[name] = Remembered(run, REMEMBERED // 2)
     return _counters[name]
 
 
