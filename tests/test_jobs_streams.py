@@ -258,7 +258,8 @@ def test_redelivery_resends_every_listed_alert_with_a_record(spark, data_root, s
     listed = {r.id for r in redelivery(outbox).collect()}
     with_record = {f[0] for f in valid_records(root).values()} & listed
     assert {r.id for r in sent} == with_record
-    assert all(r.attempt >= 2 for r in sent)
+    highest = {r.id: r.n for r in outbox.groupBy("id").agg({"attempt": "max"}).toDF("id", "n").collect()}
+    assert all(r.attempt == highest[r.id] + 1 for r in sent)
 
 
 def test_registered_streams_match_batch_on_odd_rows(spark, data_root):
