@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import codecs
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from struct import pack
 
 import numpy as np
@@ -20,7 +20,7 @@ from fieldwatch.llm.pieces import REMEMBERED, Remembered, binary_rows, cut, laid
 from fieldwatch.llm.splitting import merges_of, splitter
 from fieldwatch.llm.words import slices
 
-_codecs: dict[int, Remembered] = {}
+_tools: dict[int, tuple[Callable[[str], list[int | bytes]], Decoder]] = {}
 
 
 class Decoder:
@@ -51,25 +51,28 @@ class Decoder:
         return "".join(parts) + held.decode(b"", final=True)
 
 
-def piece_codec(description: str) -> Remembered:
-    """For each piece of text its packed ids and their decoded text; one for each worker and tokenizer."""
-    if (name := hash(description)) not in _codecs:
-        merges, split, decoder = merges_of(description), splitter(description), Decoder(description)
-        encode = Encoder(merges).encode
-        words = Remembered(lambda new: [[word] if isinstance(word, int) else encode(merges.word(word)) for word in new], REMEMBERED // 4)
+def piece_codec(description: str) -> tuple[Remembered, str]:
+    """For each piece of text its packed ids and their decoded text, and the gap between pieces.
 
-        def run(pieces: list[str]) -> list[tuple[bytes, str]]:
-            parts = [split(piece) for piece in pieces]
-            found = iter(words([word for part in parts for word in part]))
-            out = []
-            for part in parts:
-                ids = [token for _ in part for token in next(found)]
-                out.append((pack(f"<{len(ids)}I", *ids), decoder.decode(ids)))
-            return out
+    A worker keeps the tokenizer's tables; what is remembered of pieces goes with the task.
+    """
+    if (name := hash(description)) not in _tools:
+        _tools[name] = splitter(description), Decoder(description)
+    split, decoder = _tools[name]
+    merges = merges_of(description)
+    encode = Encoder(merges).encode
+    words = Remembered(lambda new: [[word] if isinstance(word, int) else encode(merges.word(word)) for word in new], REMEMBERED // 4)
+
+    def run(pieces: list[str]) -> list[tuple[bytes, str]]:
+        parts = [split(piece) for piece in pieces]
+        found = iter(words([word for part in parts for word in part]))
+        out = []
+        for part in parts:
+            ids = [token for _ in part for token in next(found)]
+            out.append((pack(f"<{len(ids)}I", *ids), decoder.decode(ids)))
+        return out
 
-        _codecs[name] = Remembered(run, REMEMBERED // 4)
-        _codecs[name].gap = decoder.gap
-    return _codecs[name]
+    return Remembered(run, REMEMBERED // 4), decoder.gap
 
 
 def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text", into: str = "tokens") -> DataFrame:
@@ -87,7 +90,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text", into:
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = piece_codec(shared.value)
+        known, gap = piece_codec(shared.value)
         for batch in slices(batches, text):
             which, pieces, bounds = cut(batch[text])
             packed, decoded = zip(*known(pieces)) if pieces else ((), ())
@@ -96,7 +99,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text", into:
             some = np.array([len(x) > 0 for x in packed], dtype=bool)[which]
             rows = np.concatenate([[0], np.cumsum(some)])[bounds]
             strings = pa.array(decoded, pa.string()).take(pa.array(which[some]))
-            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(rows, pa.int32()), strings), known.gap)
+            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(rows, pa.int32()), strings), gap)
             struct = pa.StructArray.from_arrays([pa.array(np.diff(ends)), binary_rows(ids, ends), texts], fields=list(arrow.field(into).type))
             yield pa.RecordBatch.from_arrays([struct if name == into else batch[name] for name in arrow.names], schema=arrow)
 
