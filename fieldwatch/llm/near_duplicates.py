@@ -3,18 +3,19 @@
 Each document's set of word shingles is hashed once and split into bins; the smallest hash
 of each bin is its signature, and empty bins borrow from bins drawn at random (optimal
 densification). Documents that agree on a band of the signature share a bucket. A bucket's
-members are compared with one of them only, its hub, so candidate pairs grow with the
-number of documents. Every pair is confirmed on the full sets.
-
-The hub is the member that shares most buckets with others: of an original and its edited
-copies, that is the original. Where a bucket's members are still in several groups, they are
-dealt into finer buckets, of documents that agree on two bands, with hubs of their own.
+members are first compared with one of them only, its hub: the member that shares most
+buckets with others. Of an original and its edited copies, that is the original, so a large
+group is linked by as many pairs as it has members.
+
+Where a bucket's members are still in several groups, every link between two groups is then
+found by an exact join on the rarest shingles of the full sets. Similar sets share one of
+these, while documents that only have a template in common don't. Every pair is confirmed on
+the full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,6 @@ PERCENT = 80
 #: 32 bands of 4 bins: two sets with a similarity of 0.8 share a bucket but for 1 in 10 million.
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
-#: Rounds of comparisons: single bands, then pairs of bands 1, 2, ... apart. A pair that is
-#: left to the finer buckets shares none of them in 1 of 300 cases for each round.
-STEPS = 3
 #: Rows without a key get one from here on.
 NO_KEY = 1 << 62
 _TRIES = np.random.default_rng(7).integers(0, BINS, (4096, BINS))
@@ -118,6 +116,33 @@ def _candidates(members: DataFrame) -> DataFrame:
     return written(pairs.select("node", "hub").distinct(), "candidates")
 
 
+def _missing(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (node, hub) to confirm: all that can be similar among members of different groups.
+
+    Each set is put in one order for all: shingles found in a single group, then the others,
+    rarest first. ``rest`` counts a set's shingles from one of them on. The first shingle that
+    two sets share has in both a ``rest`` of their whole overlap or more, so a similar pair
+    meets at a shingle where that suffices: among the first ninth of the smaller set, and the
+    first fifth of the larger one.
+    """
+    spread = sets.join(written(members.select("node", "g").distinct(), "open"), "node").select("node", "g", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counts = spread.groupBy("shingle").agg(F.count("*").alias("uses"), F.min("g").alias("low"), F.max("g").alias("high"))
+    common = written(counts.where("low < high").select("shingle", "uses"), "common-shingles")
+    ordered = written(spread.join(common, "shingle"), "shared-shingles").groupBy("node", "g", "n").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("shared"))
+    marks = ordered.select("node", "g", "n", F.size("shared").alias("m"), F.posexplode("shared").alias("at", "x")).select("node", "g", "n", (F.col("m") - F.col("at")).alias("rest"), "x.shingle")
+    marks = written(marks.where(F.lit(100) * F.col("rest") >= F.lit(PERCENT) * F.col("n")), "rare-shingles")
+    # Members of a shingle's largest group meet only those of other groups, not each other.
+    main = marks.groupBy("shingle", "g").count().groupBy("shingle").agg(F.max_by("g", "count").alias("main"), F.min("g").alias("low"), F.max("g").alias("high"))
+    marks = written(marks.join(written(main.where("low < high").select("shingle", "main"), "main-groups"), "shingle"), "meeting-shingles")
+    inside = F.col("g") == F.col("main")
+    small = marks.where(F.lit(100 + PERCENT) * F.col("rest") >= F.lit(2 * PERCENT) * F.col("n")).select("shingle", inside.alias("side"), "node", "g", "n", "rest")
+    sides = F.explode(F.when(inside, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))
+    large = marks.select("shingle", sides.alias("side"), F.col("node").alias("hub"), F.col("g").alias("hub_g"), F.col("n").alias("hub_n"), F.col("rest").alias("hub_rest"))
+    enough = F.lit(100 + PERCENT) * F.least("rest", "hub_rest") >= F.lit(PERCENT) * (F.col("n") + F.col("hub_n"))
+    pairs = small.join(large, ["shingle", "side"]).where("g <> hub_g and n <= hub_n").where(enough)
+    return written(pairs.select("node", "hub").distinct(), "candidates")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE) -> DataFrame:
     """One row for each of ``docs``: key, n_shingles, component, kept.
 
@@ -138,19 +163,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     sets = written(source.join(written(members.select("node").distinct(), "wanted"), F.col("key") == F.col("node"), "left_semi")
                    .mapInArrow(_sketcher("text", shingle, True), "node long, shingles array<long>").dropDuplicates(["node"]), "shingle-sets")
     hub_sets = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_shingles"))
-    links, groups = [], None
-    for step in range(1, STEPS + 1):
-        full = _candidates(members).join(sets, "node").join(hub_sets, "hub").withColumn("shared", F.size(F.array_intersect("shingles", "hub_shingles")))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        full = pairs.join(sets, "node").join(hub_sets, "hub").withColumn("shared", F.size(F.array_intersect("shingles", "hub_shingles")))
         similar = F.lit(100) * F.col("shared") >= F.lit(PERCENT) * (F.size("shingles") + F.size("hub_shingles") - F.col("shared"))
-        links.append(written(full.where(similar).select("node", "hub"), "confirmed"))
-        if groups is None or not links[-1].isEmpty():
-            groups = written(components(reduce(DataFrame.union, links)), "components")
-        if step == STEPS:
-            break
-        left = _open(members, groups).select("node").distinct()
-        pair = lambda band, k: F.xxhash64(band, F.get("bands", (k + step) % BANDS))
-        finer = nodes.join(left, "node").select("node", "n", F.explode(F.transform("bands", pair)).alias("bucket"))
-        members = _open(finer, groups)
+        return written(full.where(similar).select("node", "hub"), "confirmed")
+
+    links = confirmed(_candidates(members))
+    groups = written(components(links), "components")
+    missing = confirmed(_missing(_open(members, groups), sets))
+    if not missing.isEmpty():
+        groups = written(components(links.union(missing)), "components")
     named = nodes.select("f1", "f2", "node")
     named = named.join(groups, "node", "left").select("f1", "f2", F.coalesce("component", "node").alias("node"))
     out = rows.drop("bands").join(written(named, "groups"), ["f1", "f2"], "left")

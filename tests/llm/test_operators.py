@@ -95,6 +95,17 @@ def test_near_duplicates_of_one_original_that_differ_from_each_other(spark):
     assert {r.component for r in found.collect()} == {0}
 
 
+def test_near_duplicates_among_many_texts_of_one_template(spark):
+    """Pairs of a similarity just over 0.8, whose texts are just under it to all others."""
+    template = [f"t{k}" for k in range(350)]
+    texts = []
+    for pair in range(150):
+        shared = [f"p{pair}-{k}" for k in range(12)]
+        texts += [(2 * pair + x, " ".join(template + shared + [f"o{pair}-{x}-{k}" for k in range(38)])) for x in (0, 1)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.doc_id: r.component for r in found.collect()} == {key: key - key % 2 for key, _ in texts}
+
+
 def test_decontamination(spark, docs, rows):
     passage = rows[-3][1]
     bench = spark.createDataFrame([(1, passage), (2, "Mathe"), (3, None), (None, "quite unrelated text")], "item_id long, text string")
