@@ -90,16 +90,14 @@ class Merges:
 class Encoder:
     """Emits a word's tokens while its symbols arrive, in memory that its length does not change.
 
-    A word within the lookahead is merged at once. Of a longer one, a token is emitted as
-    soon as every position that a later link can reach leads back through it.
+    A token is emitted once every position that a later link can reach leads back through it,
+    which is looked up every few lookaheads, and at the end of the word.
     """
 
     def __init__(self, merges: Merges):
         self.merges = merges
 
     def encode(self, symbols: list[int]) -> list[int]:
-        if len(symbols) <= 2 * self.merges.lookahead:
-            return self.merges.merge(symbols)
         return list(self.stream(iter(symbols)))
 
     def stream(self, symbols: Iterator[int]) -> Iterator[int]:

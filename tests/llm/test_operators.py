@@ -188,6 +188,16 @@ def test_merge_machines_agree_with_merging_at_once():
         assert list(encoder.stream(iter(symbols))) == tokens and counter.count(symbols) == len(tokens)
 
 
+def test_words_of_any_length_are_encoded_as_their_symbols_arrive(monkeypatch):
+    merges, taken, stream = Merges(tokenizer_file("word_bpe_49k.json")), [], Encoder.stream
+    monkeypatch.setattr(Encoder, "stream", lambda self, symbols: stream(self, (taken.append(x) or x for x in symbols)))
+    for word in (b"a", b"mathematics", b"unrelated-" * 30):
+        taken.clear()
+        symbols = merges.word(word)
+        assert Encoder(merges).encode([*symbols]) == merges.merge([*symbols])
+        assert taken == symbols
+
+
 def test_language_model(docs, rows):
     learn = F.col("doc_id") % 3 > 0
     got = language_model.score_documents(docs, learn, block_bytes=2000).collect()
