@@ -10,8 +10,9 @@ in one task:
 * injury score against day number over the individual sightings.
 
 Each line is then evaluated on the ``horizon`` days after the window. Counts are
-floored at zero. Only plausible event times (years 2000 to 2099) enter the fit: a
-millisecond clock would otherwise stretch the window by thousands of years.
+floored at zero. Clocks that count milliseconds or microseconds are read as such. A time
+outside the years 2000 to 2099 in all three units has no place in the window; such rows are
+counted in the result.
 """
 
 from __future__ import annotations
@@ -28,21 +29,29 @@ def _slope(n: Column, sx: Column, sy: Column, sxx: Column, sxy: Column) -> Colum
     return F.try_divide(n * sxy - sx * sy, n * sxx - sx * sx)
 
 
+def _event_seconds() -> Column:
+    """The event time in seconds, whichever unit its clock counts in; null if none fits."""
+    time = F.col("timestamp")
+    fits = lambda unit: (time >= MIN_EVENT_SECONDS * unit) & (time < END_EVENT_SECONDS * unit)
+    return F.coalesce(*(F.when(fits(unit), F.floor(time / unit)) for unit in (1, 1_000, 1_000_000)))
+
+
 def trend_forecast(obs: DataFrame, area: Column | None = None, horizon: int = 7) -> DataFrame:
     """Expected daily sightings and mean injury score for the next ``horizon`` days.
 
     ``area`` labels each observation's area (the hemisphere quadrant by default).
-    Columns: animalType, area, date, expected_sightings, expected_injury, history_days.
+    Columns: animalType, area, date, expected_sightings, expected_injury, history_days,
+    unread_times (rows of ``obs`` whose time can't be read, the same in every row).
     """
     area = quadrant() if area is None else area
-    plausible = obs.where(
-        (F.col("timestamp") >= MIN_EVENT_SECONDS) & (F.col("timestamp") < END_EVENT_SECONDS)
-    ).select("animalType", area.alias("area"), epoch_day("timestamp").alias("day"), "injuryIndex")
-    window = plausible.agg(F.min("day").alias("d0"), F.max("day").alias("d1")).first()
+    timed = obs.select("animalType", area.alias("area"), _event_seconds().alias("seconds"), "injuryIndex")
+    timed = timed.select("animalType", "area", epoch_day("seconds").alias("day"), "injuryIndex")
+    plausible = timed.where(F.col("day").isNotNull())
+    window = timed.agg(F.min("day").alias("d0"), F.max("day").alias("d1"), F.count_if(F.col("day").isNull()).alias("unread")).first()
     if window is None or window["d0"] is None:
         return plausible.sparkSession.createDataFrame(
             [], "animalType string, area string, date date, expected_sightings double, "
-            "expected_injury double, history_days bigint"
+            "expected_injury double, history_days bigint, unread_times bigint"
         )
     d0, d1 = int(window["d0"]), int(window["d1"])
     days = d1 - d0 + 1
@@ -80,4 +89,5 @@ def trend_forecast(obs: DataFrame, area: Column | None = None, horizon: int = 7)
         F.greatest(F.col("ca") + F.col("cb") * step, F.lit(0.0)).alias("expected_sightings"),
         (F.col("ia") + F.col("ib") * step).alias("expected_injury"),
         F.lit(days).cast("long").alias("history_days"),
+        F.lit(window["unread"]).cast("long").alias("unread_times"),
     )

@@ -191,3 +191,16 @@ def test_long_chain_of_squares_is_one_hotspot(spark):
     df = spark.createDataFrame([(a, b, 10) for a, b in cells], "lat_cell int, lon_cell int, n long")
     labels = clusters.connected_labels(df).collect()
     assert len(labels) == 400 and len({r.label for r in labels}) == 1
+
+
+def test_forecast_reads_clocks_of_any_unit(spark):
+    """Made-up sightings: the same ones by clocks in seconds and in mixed units, and two unreadable times."""
+    start = 1_700_000_000
+    rows = [("Dog", 1.0, 1.0, float(k % 5), start + k * 40_000) for k in range(30)]
+    mixed = [(*r[:4], r[4] * (1, 1_000, 1_000_000)[k % 3]) for k, r in enumerate(rows)]
+    schema = "animalType string, latitude double, longitude double, injuryIndex double, timestamp long"
+    run = lambda x: sorted(map(tuple, forecast.trend_forecast(spark.createDataFrame(x, schema), F.lit("all")).collect()))
+    plain, other = run(rows), run([*mixed, ("Dog", 1.0, 1.0, 9.0, -5), ("Dog", 1.0, 1.0, 9.0, None)])
+    assert [r[:3] + r[5:6] for r in plain] == [r[:3] + r[5:6] for r in other]
+    assert all(abs(a - b) < 1e-9 for x, y in zip(plain, other) for a, b in zip(x[3:5], y[3:5]))
+    assert {r[6] for r in plain} == {0} and {r[6] for r in other} == {2}
