@@ -7,10 +7,14 @@ quality, toxic) as Parquet.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwatch.llm import codec, decontaminate, language_model, near_duplicates, neighbours, quality, repeats, token_counts, warc
+from fieldwatch.llm import (
+    codec, decontaminate, language_model, near_duplicates, neighbours, quality, repeats, resampling, sentence_pieces, token_counts, warc,
+)
 from fieldwatch.llm.pieces import tokenizer_file
 from fieldwatch.llm.store import read_table
 from fieldwatch.llm.token_files import read_tokens, write_tokens
@@ -99,3 +103,17 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     scored = language_model.score_documents(read_table(spark, folder, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight, score and rank of each document when drawing a tenth that resembles the benchmark."""
+    return resampling.importance(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def sentence_piece_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids, of their places in the text and of the decoded text."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = sentence_pieces.model_file(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    coded = sentence_pieces.encode_with_spans(docs, model)
+    digests = (F.sha2(f"tokens.{name}", 256).alias(f"{name}_sha256") for name in ("ids", "decoded", "starts"))
+    return coded.select("doc_id", "tokens.n_tokens", *digests)
