@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldwatch.operators import clusters, forecast, geo, reports, stats, temporal
+from fieldwatch.operators import clusters, forecast, geo, incidents, reports, stats, temporal
 from fieldwatch.sources.tables import read_lake_table
 
 
@@ -211,3 +211,8 @@ def hotspot_members(spark: SparkSession, root: str) -> DataFrame:
 def injury_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Seven-day trend forecast of sightings and injury scores per type and quadrant."""
     return forecast.trend_forecast(lake(spark, root))
+
+
+def alert_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts of the same position and type with at most an hour between them, as incidents."""
+    return incidents.alert_incidents(lake(spark, root))

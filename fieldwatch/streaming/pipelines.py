@@ -2,15 +2,12 @@
 
 All of them parse messages with the same column expressions as the batch jobs. Each
 query has a checkpoint, so a restart resumes from the last committed micro-batch.
-Sinks written from ``foreachBatch`` are keyed by batch id and overwritten on replay,
-which makes a replayed micro-batch add nothing.
+Sinks written from ``foreachBatch`` are keyed by batch id and appear only when complete,
+so a replayed micro-batch adds nothing.
 
 Captured topics can hold the same record (partition, offset) twice, possibly in
-different micro-batches. The micro-batch sinks drop copies within a batch, and record
-the (partition, offset) keys each batch handled in a ``seen`` table; a later batch
-skips keys an earlier batch already handled. That lookup reads only the offset range
-of the batch's own partitions, which Parquet statistics narrow to a few row groups
-when batches cover contiguous offsets, as they do on a live topic.
+different micro-batches. The queries drop copies within a batch, and records that an
+earlier batch handled before parsing them (``fieldwatch.streaming.handled``).
 """
 
 from __future__ import annotations
@@ -25,54 +22,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldwatch.functions.classify import is_alert
 from fieldwatch.functions.text import alert_message, audit_line
-from fieldwatch.functions.timeparts import utc_date
+from fieldwatch.functions.timeparts import timestamp_epoch_seconds, utc_date
 from fieldwatch.operators import delivery
 from fieldwatch.operators.messages import RECORD_KEY, parse_records
-from fieldwatch.operators.quality import END_EVENT_SECONDS, MIN_EVENT_SECONDS
 from fieldwatch.schema import OBSERVATION_FIELDS
 from fieldwatch.sources import lake as lake_io
+from fieldwatch.sources.files import Snapshots, write_once
+from fieldwatch.streaming.handled import HandledRecords
 
 Trigger = dict[str, object]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop-compatible file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def _parsed(records: DataFrame, batch_id: int, handled: HandledRecords | None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """A micro-batch's records that are new, each once, parsed and kept for several uses."""
+    fresh = handled.new(records, batch_id) if handled else records
+    return parse_records(fresh, keep).dropDuplicates(RECORD_KEY).persist()
 
 
-def drop_seen(batch: DataFrame, seen_root: str, batch_id: int) -> DataFrame:
-    """Records of ``batch`` that no earlier micro-batch handled.
-
-    The batch's offset range per topic partition (one row per partition, a bounded
-    list) becomes a filter that Parquet pushes down into the seen table.
-    """
-    spark = batch.sparkSession
-    if not path_exists(spark, seen_root):
-        return batch
-    ranges = batch.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
-    if not ranges:
-        return batch
-    cond = None
-    for r in ranges:
-        c = (F.col("partition") == F.lit(r["partition"])) & F.col("offset").between(r["lo"], r["hi"])
-        cond = c if cond is None else cond | c
-    seen = (
-        spark.read.parquet(seen_root)
-        .where((F.col("batch_id") != F.lit(batch_id)) & cond)
-        .select("partition", "offset")
-    )
-    return batch.join(seen, RECORD_KEY, "left_anti")
-
-
-def mark_seen(batch: DataFrame, seen_root: str, batch_id: int) -> None:
-    """Record the (partition, offset) keys a micro-batch handled."""
-    batch.select("partition", "offset").write.mode("overwrite").parquet(
-        os.path.join(seen_root, f"batch_id={batch_id}")
-    )
+def _rejects(batch: DataFrame) -> DataFrame:
+    return batch.where(~F.col("accepted")).select("partition", "offset", "key", "value", "reason")
 
 
 def _start(df: DataFrame, checkpoint: str, trigger: Trigger, handler: Callable[[DataFrame, int], None]) -> StreamingQuery:
@@ -101,41 +70,28 @@ def start_alerts(
     ``rejects`` (key, value, reason), ``audit`` (one line per valid record),
     ``alerts`` (one row per alerting record with its message) and ``outbox`` (one
     delivery outcome per alert). The sender runs only if the batch's outbox folder is
-    not complete yet, so a replayed batch sends nothing twice. ``skip_seen`` skips
+    not there yet, so a replayed batch sends nothing twice. ``skip_seen`` skips
     records an earlier batch handled (copies in a replayed capture); a live Kafka
     source, which hands out each offset once per checkpointed query, can turn it off.
     """
-    parsed = parse_records(stream, keep=("key", "value"))
-
-    seen_root = os.path.join(out, "seen")
-
-    def handle(batch_df: DataFrame, batch_id: int) -> None:
-        spark = batch_df.sparkSession
-        batch = batch_df.dropDuplicates(RECORD_KEY)
-        batch = (drop_seen(batch, seen_root, batch_id) if skip_seen else batch).persist()
-        part = f"batch_id={batch_id}"
-        batch.where(~F.col("accepted")).select("partition", "offset", "key", "value", "reason").write.mode(
-            "overwrite"
-        ).parquet(os.path.join(out, "rejects", part))
+    handled = HandledRecords(stream.sparkSession, os.path.join(out, "handled")) if skip_seen else None
+
+    def handle(records: DataFrame, batch_id: int) -> None:
+        batch = _parsed(records, batch_id, handled, keep=("key", "value"))
+        folder = lambda kind: os.path.join(out, kind, f"batch_id={batch_id}")
+        write_once(_rejects(batch), folder("rejects"))
         valid = batch.where(F.col("accepted"))
-        valid.select(
-            "partition", "offset", F.lit(batch_id).cast("long").alias("batch_id"),
-            audit_line(F.lit(batch_id).cast("long")).alias("line"),
-        ).write.mode("overwrite").parquet(os.path.join(out, "audit", part))
-        alerts_path = os.path.join(out, "alerts", part)
-        valid.where(is_alert()).select(
-            "partition", "offset", "id", "animalType", "injuryIndex", alert_message().alias("message")
-        ).write.mode("overwrite").parquet(alerts_path)
-        outbox_path = os.path.join(out, "outbox", part)
-        if not path_exists(spark, os.path.join(outbox_path, "_SUCCESS")):
-            alerts = spark.read.parquet(alerts_path)
-            outcomes = delivery.outbox_rows(delivery.deliver(alerts, sender), batch_id).drop("batch_id")
-            outcomes.write.mode("overwrite").parquet(outbox_path)
-        if skip_seen:
-            mark_seen(batch, seen_root, batch_id)
+        lines = audit_line(F.lit(batch_id).cast("long")).alias("line")
+        write_once(valid.select("partition", "offset", F.lit(batch_id).cast("long").alias("batch_id"), lines), folder("audit"))
+        alerts = valid.where(is_alert()).select("partition", "offset", "id", "animalType", "injuryIndex", alert_message().alias("message"))
+        write_once(alerts, folder("alerts"))
+        sent = delivery.deliver(records.sparkSession.read.parquet(folder("alerts")), sender)
+        write_once(delivery.outbox_rows(sent, batch_id).drop("batch_id"), folder("outbox"))
+        if handled:
+            handled.add(records, batch_id)
         batch.unpersist()
 
-    return _start(parsed, checkpoint, trigger or {"processingTime": "1 second"}, handle)
+    return _start(stream, checkpoint, trigger or {"processingTime": "1 second"}, handle)
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
@@ -166,29 +122,25 @@ def start_archive(
     The directory is ``batch_<writer>-<batchId>_<min>_<max>.parquet``, the bounds being
     the least and greatest event timestamp of its rows, computed in one aggregate over
     the cached batch. An empty batch writes nothing. A replayed batch has the same id
-    and rows, hence the same name, and overwrites its directory. ``skip_seen`` is as
+    and rows, hence the same name, and is not written again. ``skip_seen`` is as
     for ``start_alerts``.
     """
-    parsed = parse_records(stream, keep=("key", "value"))
     writer = writer_id(checkpoint)
-    seen_root = os.path.join(checkpoint, "seen")
+    handled = HandledRecords(stream.sparkSession, os.path.join(checkpoint, "handled")) if skip_seen else None
 
-    def handle(batch_df: DataFrame, batch_id: int) -> None:
-        batch = batch_df.dropDuplicates(RECORD_KEY)
-        batch = (drop_seen(batch, seen_root, batch_id) if skip_seen else batch).persist()
+    def handle(records: DataFrame, batch_id: int) -> None:
+        batch = _parsed(records, batch_id, handled, keep=("key", "value"))
         if rejects_root:
-            batch.where(~F.col("accepted")).select("partition", "offset", "key", "value", "reason").write.mode(
-                "overwrite"
-            ).parquet(os.path.join(rejects_root, f"batch_id={batch_id}"))
+            write_once(_rejects(batch), os.path.join(rejects_root, f"batch_id={batch_id}"))
         valid = batch.where(F.col("accepted")).select(*OBSERVATION_FIELDS)
-        bounds = valid.agg(F.min("timestamp"), F.max("timestamp"), F.count(F.lit(1))).first()
-        if bounds[2] > 0:
-            lake_io.write_batch(valid, lake_root, f"{writer}-{batch_id}", bounds[0], bounds[1])
-        if skip_seen:
-            mark_seen(batch, seen_root, batch_id)
+        first, last, count = valid.agg(F.min("timestamp"), F.max("timestamp"), F.count(F.lit(1))).first()
+        if count > 0:
+            write_once(valid, lake_io.batch_directory(lake_root, f"{writer}-{batch_id}", first, last))
+        if handled:
+            handled.add(records, batch_id)
         batch.unpersist()
 
-    return _start(parsed, checkpoint, trigger or {"processingTime": "5 seconds"}, handle)
+    return _start(stream, checkpoint, trigger or {"processingTime": "5 seconds"}, handle)
 
 
 def start_archive_by_date(
@@ -205,12 +157,10 @@ def start_archive_by_date(
     its own files and nothing else. Readers see every batch of a date through the
     date partition and can prune on it; ``read_lake(..., layout="date")`` reads it.
     """
-    parsed = parse_records(stream)
-    seen_root = os.path.join(checkpoint, "seen")
+    handled = HandledRecords(stream.sparkSession, os.path.join(checkpoint, "handled")) if skip_seen else None
 
-    def handle(batch_df: DataFrame, batch_id: int) -> None:
-        batch = batch_df.dropDuplicates(RECORD_KEY)
-        batch = (drop_seen(batch, seen_root, batch_id) if skip_seen else batch).persist()
+    def handle(records: DataFrame, batch_id: int) -> None:
+        batch = _parsed(records, batch_id, handled)
         valid = batch.where(F.col("accepted")).select(*OBSERVATION_FIELDS)
         dated = valid.withColumn("date", utc_date("timestamp")).withColumn("batch_id", F.lit(batch_id).cast("long"))
         (
@@ -220,11 +170,11 @@ def start_archive_by_date(
             .partitionBy("date", "batch_id")
             .parquet(lake_root)
         )
-        if skip_seen:
-            mark_seen(batch, seen_root, batch_id)
+        if handled:
+            handled.add(records, batch_id)
         batch.unpersist()
 
-    return _start(parsed, checkpoint, trigger or {"processingTime": "5 seconds"}, handle)
+    return _start(stream, checkpoint, trigger or {"processingTime": "5 seconds"}, handle)
 
 
 # ------------------------------------------------------------------------- live counts
@@ -236,37 +186,29 @@ def start_live_type_counts(
     """Running count of valid sightings per animal type, refreshed every micro-batch.
 
     Each batch counts its new valid records per type (copies of a record counted once,
-    across batches too), adds them to the previous batch's totals and writes the result
-    as the snapshot ``table/totals/batch_id=<n>``; every batch writes one, even when it
-    adds nothing, so the previous snapshot is always batch n - 1 and a batch reads one
-    small table. A replayed batch rewrites its own snapshot from the same inputs, so a
-    restart neither double counts nor loses rows; ``read_live_counts`` returns the
-    newest snapshot.
+    across batches too) and adds them to the totals after the batch before, which are a
+    small table. A replayed batch starts from the same totals, so a restart neither double
+    counts nor loses rows, and missing totals are an error. ``read_live_counts`` returns
+    the newest ones.
     """
-    parsed = parse_records(stream)
-    seen_root = os.path.join(checkpoint, "seen")
-    totals_root = os.path.join(table, "totals")
-
-    def handle(batch_df: DataFrame, batch_id: int) -> None:
-        spark = batch_df.sparkSession
-        batch = drop_seen(batch_df.dropDuplicates(RECORD_KEY), seen_root, batch_id).persist()
-        delta = batch.where(F.col("accepted")).groupBy("animalType").agg(F.count(F.lit(1)).alias("count"))
-        previous = os.path.join(totals_root, f"batch_id={batch_id - 1}")
-        if batch_id > 0 and path_exists(spark, previous):
-            delta = delta.unionByName(spark.read.parquet(previous).select("animalType", "count"))
-        totals = delta.groupBy("animalType").agg(F.sum("count").cast("long").alias("count"))
-        totals.coalesce(1).write.mode("overwrite").parquet(os.path.join(totals_root, f"batch_id={batch_id}"))
-        mark_seen(batch, seen_root, batch_id)
+    handled = HandledRecords(stream.sparkSession, os.path.join(checkpoint, "handled"))
+    totals = Snapshots(stream.sparkSession, os.path.join(table, "totals"))
+
+    def handle(records: DataFrame, batch_id: int) -> None:
+        batch = _parsed(records, batch_id, handled)
+        counts = batch.where(F.col("accepted")).groupBy("animalType").agg(F.count(F.lit(1)).alias("count"))
+        known = totals.before(batch_id)
+        counts = counts if known is None else counts.unionByName(known)
+        totals.write(counts.groupBy("animalType").agg(F.sum("count").alias("count")).coalesce(1), batch_id)
+        handled.add(records, batch_id)
         batch.unpersist()
 
-    return _start(parsed, checkpoint, trigger or {"processingTime": "5 seconds"}, handle)
+    return _start(stream, checkpoint, trigger or {"processingTime": "5 seconds"}, handle)
 
 
 def read_live_counts(spark: SparkSession, table: str) -> DataFrame:
     """The newest running totals written by ``start_live_type_counts``."""
-    snapshots = spark.read.parquet(os.path.join(table, "totals"))
-    latest = snapshots.agg(F.max("batch_id")).first()[0]
-    return snapshots.where(F.col("batch_id") == F.lit(latest)).select("animalType", "count")
+    return Snapshots(spark, os.path.join(table, "totals")).latest()
 
 
 # ------------------------------------------------------------------------- dedup by id
@@ -314,34 +256,57 @@ def start_windowed_alert_counts(
     stream: DataFrame,
     table: str,
     checkpoint: str,
-    window: str = "1 hour",
-    lateness: str = "3 days",
+    window_seconds: int = 3600,
+    lateness_seconds: int = 3 * 86400,
     trigger: Trigger | None = None,
 ) -> StreamingQuery:
-    """Alerting records per event-time window, emitted once a window is closed.
+    """Alerting records per window of event time; windows close after a lateness limit.
 
-    Event time is the observation timestamp. Only plausible event times (years 2000 to
-    2099) enter the windows: a millisecond clock would otherwise push the watermark
-    thousands of years ahead and close every window. A window is final, and appended
-    to ``table``, when the watermark (latest event time minus ``lateness``) passes its
-    end; records later than that are left out, which is what closing a window means.
+    Event time is the observation's own clock, which may be wrong, so it never decides what is
+    closed. That follows the topic's clock: a window is closed once the newest record is
+    ``lateness_seconds`` past its end. An alert that comes in later, or whose clock is ahead of its
+    record's by more than that limit, goes to the table ``late`` with its reason, so every
+    alert is counted in a window or kept there. Windows are one small table under ``windows``.
     """
-    valid = parse_records(stream).where(F.col("accepted") & is_alert())
-    plausible = valid.where(
-        (F.col("timestamp") >= MIN_EVENT_SECONDS) & (F.col("timestamp") < END_EVENT_SECONDS)
-    ).select(F.timestamp_seconds("timestamp").alias("event_time"), "partition", "offset")
-    counts = (
-        plausible.withWatermark("event_time", lateness)
-        .dropDuplicatesWithinWatermark(RECORD_KEY)
-        .groupBy(F.window("event_time", window).alias("w"))
-        .agg(F.count(F.lit(1)).alias("alerts"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "alerts")
-    )
-    return (
-        counts.writeStream.format("parquet")
-        .option("path", table)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(**(trigger or {"processingTime": "1 minute"}))
-        .start()
+    spark = stream.sparkSession
+    handled = HandledRecords(spark, os.path.join(checkpoint, "handled"))
+    windows = Snapshots(spark, os.path.join(table, "windows"))
+
+    def handle(records: DataFrame, batch_id: int) -> None:
+        batch = _parsed(records, batch_id, handled)
+        known = windows.before(batch_id)
+        closed_until = known.agg(F.max("closed_until")).first()[0] if known is not None else None
+        now = timestamp_epoch_seconds("record_time")
+        start = F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(window_seconds))
+        reason = F.when(F.try_subtract(F.col("timestamp"), now) > lateness_seconds, "clock ahead").when(
+            start + window_seconds <= F.lit(closed_until), "window closed"
+        )
+        alerts = batch.where(F.col("accepted") & is_alert()).withColumn("reason", reason).withColumn("window_start", start)
+        late = alerts.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "record_time", *OBSERVATION_FIELDS, "reason")
+        write_once(late, os.path.join(table, "late", f"batch_id={batch_id}"))
+        newest = batch.agg(F.max(now)).first()[0]
+        ends = [x for x in (closed_until, None if newest is None else newest - lateness_seconds) if x is not None]
+        counts = alerts.where(F.col("reason").isNull()).groupBy("window_start").agg(F.count(F.lit(1)).alias("alerts"))
+        # A row without a window carries the clock while there are no alerts.
+        counts = counts.unionByName(spark.createDataFrame([(None, 0)], "window_start long, alerts long"))
+        counts = counts if known is None else counts.unionByName(known.drop("closed_until"))
+        counts = counts.groupBy("window_start").agg(F.sum("alerts").alias("alerts"))
+        windows.write(counts.withColumn("closed_until", F.lit(max(ends, default=None)).cast("long")).coalesce(1), batch_id)
+        handled.add(records, batch_id)
+        batch.unpersist()
+
+    return _start(stream, checkpoint, trigger or {"processingTime": "1 minute"}, handle)
+
+
+def read_alert_windows(spark: SparkSession, table: str, window_seconds: int = 3600) -> DataFrame:
+    """The windows counted so far: window_start, window_end, alerts and whether each is closed."""
+    end = F.col("window_start") + window_seconds
+    return Snapshots(spark, os.path.join(table, "windows")).latest().where("window_start is not null").select(
+        F.timestamp_seconds("window_start").alias("window_start"), F.timestamp_seconds(end).alias("window_end"),
+        "alerts", F.coalesce(end <= F.col("closed_until"), F.lit(False)).alias("closed"),
     )
+
+
+def read_late_alerts(spark: SparkSession, table: str) -> DataFrame:
+    """Alerts that no window counts, each with its reason."""
+    return spark.read.parquet(os.path.join(table, "late")).drop("batch_id")
