@@ -51,10 +51,8 @@ _PARSE_OPTIONS = {
     "allowComments": "false",
 }
 
-# Variant type names of JSON integers (a big integer is an unscaled decimal).
-_INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
-# Stands behind the message in an array, to tell whether the message is one value.
-_MARKER = "fieldwatch:end-of-message"
+# A JSON integer of any length.
+_INTEGER = r"^-?[0-9]+$"
 # A JSON scalar that is not a string, object or array, alone on the line.
 _JSON_SCALAR = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
 
@@ -77,14 +75,27 @@ def _single_value(text: Column) -> Column:
     """False when ``text`` holds anything but white space after its first JSON value.
 
     A marker is put behind the text in an array: it is the second element only if the
-    text is exactly one value.
+    text is exactly one value. The marker is a hash of the text, so no text can hold its own.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]'))
-    return F.coalesce(F.get_json_object(wrapped, "$[1]") == F.lit(_MARKER), F.lit(False))
+    marker = F.hex(F.xxhash64(text))
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]'))
+    return F.coalesce(F.get_json_object(wrapped, "$[1]") == marker, F.lit(False))
 
 
-def _accepted(raw: Column, text: Column, first: Column, last: Column, j: Column) -> Column:
-    id_type = F.schema_of_variant(j["id"])
+def _id_text(text: Column, j: Column) -> Column:
+    """The id as text: a string as it is, an integer with all its digits, null for all else.
+
+    A variant rounds long integers and shortens ``1.0``, so the digits of a number are taken from
+    the message. A map of texts keeps them, and repeated keys in order, of which the last counts.
+    """
+    fields = F.map_entries(F.from_json(text, "map<string,string>", _PARSE_OPTIONS))
+    last = F.element_at(F.filter(fields, lambda field: field["key"] == "id"), -1)["value"]
+    whole = F.when(last == "-0", F.lit("0")).when(last.rlike(_INTEGER), last)
+    kind = F.schema_of_variant(j["id"])
+    return F.when(kind == "STRING", F.variant_get(j["id"], "$", "string")).when(kind.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"), whole)
+
+
+def _accepted(raw: Column, text: Column, first: Column, last: Column, j: Column, id_text: Column) -> Column:
     ok = (
         raw.isNotNull()
         & (F.length(raw) > 0)
@@ -93,8 +104,7 @@ def _accepted(raw: Column, text: Column, first: Column, last: Column, j: Column)
         & (last == F.lit("}"))
         & j["_corrupt"].isNull()
         & _single_value(text)
-        & _present(j["id"])
-        & (id_type.rlike(r"^STRING$") | id_type.rlike(_INTEGER_TYPE))
+        & id_text.isNotNull()
         & j["timestamp"].isNotNull()
         & j["latitude"].isNotNull()
         & j["longitude"].isNotNull()
@@ -105,12 +115,12 @@ def _accepted(raw: Column, text: Column, first: Column, last: Column, j: Column)
     return F.coalesce(ok, F.lit(False))
 
 
-def _fields(accepted: Column, j: Column) -> list[Column]:
+def _fields(accepted: Column, j: Column, id_text: Column) -> list[Column]:
     def keep(c: Column) -> Column:
         return F.when(accepted, c)
 
     return [
-        keep(F.variant_get(j["id"], "$", "string")).alias("id"),
+        keep(id_text).alias("id"),
         keep(j["timestamp"]).alias("timestamp"),
         keep(j["latitude"]).alias("latitude"),
         keep(j["longitude"]).alias("longitude"),
@@ -132,11 +142,12 @@ def parse_message(value: str | Column = "value") -> Column:
     first = trimmed.substr(1, 1)
     last = F.right(trimmed, F.lit(1))
     j = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
-    accepted = _accepted(raw, text, first, last, j)
+    id_text = _id_text(text, j)
+    accepted = _accepted(raw, text, first, last, j, id_text)
     return F.struct(
         accepted.alias("accepted"),
         F.when(~accepted, reject_reason(raw, text, trimmed, j)).alias("reason"),
-        *_fields(accepted, j),
+        *_fields(accepted, j, id_text),
     )
 
 
@@ -158,14 +169,15 @@ def with_parsed(df: DataFrame, value: str = "value", keep_value: bool = False) -
         F.right(F.col("_trimmed"), F.lit(1)).alias("_last"),
     )
     raw, j = F.col(value), F.col("_j")
+    staged = staged.select("*", _id_text(F.col("_text"), j).alias("_id"))
     staged = staged.select(
-        "*", _accepted(raw, F.col("_text"), F.col("_first"), F.col("_last"), j).alias("accepted")
+        "*", _accepted(raw, F.col("_text"), F.col("_first"), F.col("_last"), j, F.col("_id")).alias("accepted")
     )
     accepted = F.col("accepted")
     verdict = F.struct(
         accepted.alias("accepted"),
         F.when(~accepted, reject_reason(raw, F.col("_text"), F.col("_trimmed"), j)).alias("reason"),
-        *_fields(accepted, j),
+        *_fields(accepted, j, F.col("_id")),
     )
     # The verdict leaves through a generator: Catalyst does not push filters on
     # generated columns below it, so a later filter such as "accepted" reads the
