@@ -14,7 +14,10 @@ as an idempotency key for the rare resend after a crash between send and record.
 from __future__ import annotations
 
 import datetime as _dt
+import threading
+import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -55,30 +58,45 @@ class DryRunSender:
             raise ValueError("HTTP 400 Bad Request: message is too long")
 
 
-def _send_partition(sender: Sender, attempt: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+class Pace:
+    """Lets threads pass one by one, at least ``interval`` seconds apart."""
+
+    def __init__(self, interval: float):
+        self.interval, self.next, self.lock = interval, 0.0, threading.Lock()
+
+    def wait(self) -> None:
+        if self.interval:
+            with self.lock:
+                at = max(time.monotonic(), self.next)
+                self.next = at + self.interval
+            time.sleep(max(0.0, at - time.monotonic()))
+
+
+def _send_partition(
+    sender: Sender, threads: int, interval: float, retries: int, pause: float
+) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            statuses, errors, times = [], [], []
-            for alert_id, message in zip(batch["id"], batch["message"]):
+        pace = Pace(interval)
+
+        def send(alert_id: str, message: str, attempt: int) -> tuple:
+            for again in range(retries + 1):
+                pace.wait()
                 try:
                     sender(alert_id, message)
-                    statuses.append(STATUS_SENT)
-                    errors.append(None)
+                    outcome = STATUS_SENT, None
                 except Exception as exc:
-                    statuses.append(STATUS_FAILED)
-                    errors.append(str(exc) or type(exc).__name__)
-                times.append(_dt.datetime.now(_dt.timezone.utc))
-            yield pd.DataFrame(
-                {
-                    "partition": batch["partition"].astype("int32"),
-                    "offset": batch["offset"].astype("int64"),
-                    "id": batch["id"],
-                    "attempt": attempt,
-                    "sent_at": pd.to_datetime(times, utc=True),
-                    "status": statuses,
-                    "error": errors,
-                }
-            )
+                    outcome = STATUS_FAILED, str(exc) or type(exc).__name__
+                ended = _dt.datetime.now(_dt.timezone.utc)
+                if outcome[0] == STATUS_SENT or again == retries:
+                    return attempt + again, ended, *outcome
+                time.sleep(pause * 2**again)
+
+        with ThreadPoolExecutor(threads) as pool:
+            for batch in batches:
+                found = pool.map(send, batch["id"], batch["message"], batch["attempt"])
+                out = pd.DataFrame(found, columns=["attempt", "sent_at", "status", "error"], index=batch.index)
+                out["sent_at"] = pd.to_datetime(out["sent_at"], utc=True)
+                yield pd.concat([batch[["partition", "offset", "id"]], out], axis=1)
 
     return run
 
@@ -99,15 +117,31 @@ def _ship_package() -> None:
     cloudpickle.register_pickle_by_value(fieldwatch)
 
 
-def deliver(alerts: DataFrame, sender: Sender, attempt: int = 1) -> DataFrame:
+def deliver(
+    alerts: DataFrame, sender: Sender, senders: int | None = None, per_second: float | None = None, retries: int = 0, pause: float = 1.0
+) -> DataFrame:
     """Send each alert (partition, offset, id, animalType, injuryIndex) once per action.
 
     Returns one outcome row per alert: partition, offset, id, attempt, sent_at,
-    status ('sent' or 'failed') and error.
+    status ('sent' or 'failed') and error. ``attempt`` is 1, or counts on from a column of that name.
+
+    By default each task sends its alerts one after another. With ``senders``, so many alerts are
+    under way at a time, in threads that share the tasks' copies of ``sender``. ``per_second`` limits
+    the messages of all tasks together: each gets an equal share. A failed alert is sent up to
+    ``retries`` times more, after ``pause`` seconds and then twice as long each time; only its
+    last attempt is returned.
     """
     _ship_package()
-    prepared = with_messages(alerts).select("partition", "offset", "id", "message")
-    return prepared.mapInPandas(_send_partition(sender, attempt), OUTCOME)
+    attempt = F.col("attempt") if "attempt" in alerts.columns else F.lit(1)
+    prepared = with_messages(alerts).select("partition", "offset", "id", "message", attempt.cast("int").alias("attempt"))
+    threads, interval = 1, 0.0
+    if senders or per_second:
+        tasks = alerts.sparkSession.sparkContext.defaultParallelism
+        tasks = min(tasks, senders or tasks)
+        threads = -(-(senders or tasks) // tasks)
+        interval = tasks / per_second if per_second else 0.0
+        prepared = prepared.repartition(tasks)
+    return prepared.mapInPandas(_send_partition(sender, threads, interval, retries, pause), OUTCOME)
 
 
 def outbox_rows(outcomes: DataFrame, batch_id: int | Column) -> DataFrame:

@@ -17,6 +17,8 @@ counted in the result.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +31,11 @@ def _slope(n: Column, sx: Column, sy: Column, sxx: Column, sxy: Column) -> Colum
     return F.try_divide(n * sxy - sx * sy, n * sxx - sx * sx)
 
 
-def _event_seconds() -> Column:
+def _event_seconds(units: tuple[int, ...] = (1, 1_000, 1_000_000)) -> Column:
     """The event time in seconds, whichever unit its clock counts in; null if none fits."""
     time = F.col("timestamp")
     fits = lambda unit: (time >= MIN_EVENT_SECONDS * unit) & (time < END_EVENT_SECONDS * unit)
-    return F.coalesce(*(F.when(fits(unit), F.floor(time / unit)) for unit in (1, 1_000, 1_000_000)))
+    return F.coalesce(*(F.when(fits(unit), F.floor(time / unit)) for unit in units))
 
 
 def trend_forecast(obs: DataFrame, area: Column | None = None, horizon: int = 7) -> DataFrame:
@@ -91,3 +93,41 @@ def trend_forecast(obs: DataFrame, area: Column | None = None, horizon: int = 7)
         F.lit(days).cast("long").alias("history_days"),
         F.lit(window["unread"]).cast("long").alias("unread_times"),
     )
+
+
+def backtest_errors(counts: np.ndarray, begin: int = 28) -> tuple[int, float | None, float | None]:
+    """Test weeks in a series of daily counts, and the mean errors of the trend and of repeating a week.
+
+    The trend of a week is the least-squares line through all days before it.
+    """
+    starts = np.arange(begin, len(counts) - 6, 7)
+    if not len(starts):
+        return 0, None, None
+    day = np.arange(len(counts), dtype=float)
+    before = lambda x: np.concatenate([[0.0], np.cumsum(x)])[starts]
+    n, sum_day, sum_count = starts.astype(float), before(day), before(counts)
+    slope = (n * before(day * counts) - sum_day * sum_count) / (n * before(day * day) - sum_day**2)
+    level = (sum_count - slope * sum_day) / n
+    days = starts[:, None] + np.arange(7)
+    trend = level[:, None] + slope[:, None] * days
+    return len(starts), float(np.abs(trend - counts[days]).mean()), float(np.abs(counts[days - 7] - counts[days]).mean())
+
+
+def forecast_backtest(obs: DataFrame) -> DataFrame:
+    """How well trend and repetition foretell the daily sightings of each animal type on past weeks.
+
+    One row for each type: weeks (number of test weeks), trendError and repeatError, the mean absolute
+    errors over all days of these weeks. Days are counted from the first to the last one of the
+    table; clocks in seconds or milliseconds count, rows with any other time don't. A task holds the
+    daily counts of one type, so at most a number for each day of a century.
+    """
+    day = epoch_day(_event_seconds((1, 1_000))).alias("day")
+    daily = obs.select("animalType", day).where("day is not null").groupBy("animalType", "day").agg(F.count("*").alias("n"))
+    first, last = daily.agg(F.min("day"), F.max("day")).first()
+
+    def test(group: pd.DataFrame) -> pd.DataFrame:
+        counts = np.zeros(last - first + 1)
+        counts[group["day"].to_numpy() - first] = group["n"]
+        return pd.DataFrame([(group["animalType"].iloc[0], *backtest_errors(counts))], columns=["animalType", "weeks", "trendError", "repeatError"])
+
+    return daily.groupBy("animalType").applyInPandas(test, "animalType string, weeks long, trendError double, repeatError double")

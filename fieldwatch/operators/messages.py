@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fieldwatch.functions.classify import is_alert
 from fieldwatch.functions.text import audit_line
 from fieldwatch.functions.timeparts import timestamp_epoch_seconds, timestamp_utc_date
-from fieldwatch.functions.wire import observation_json, value_text, with_parsed
+from fieldwatch.functions.wire import observation_json, with_parsed
 from fieldwatch.operators.stats import approx_distinct
 from fieldwatch.schema import OBSERVATION_FIELDS
 
@@ -50,8 +50,11 @@ def parse_observations(records: DataFrame, on_error: str = "drop") -> DataFrame:
 
 
 def decode_envelope(records: DataFrame) -> DataFrame:
-    """Key and value as text; broker metadata dropped."""
-    return records.select(F.col("key").cast("string").alias("key"), value_text("value").alias("value"))
+    """Key and value as text, unchanged; broker metadata dropped.
+
+    Bytes that aren't UTF-8 become replacement characters.
+    """
+    return records.select(*(F.make_valid_utf8(F.col(c).cast("string")).alias(c) for c in ("key", "value")))
 
 
 def parse_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldwatch.functions.classify import is_alert
 from fieldwatch.functions.timeparts import timestamp_utc_date
+from fieldwatch.operators.stats import exact_median
 from fieldwatch.schema import STATUS_SENT
+from fieldwatch.session import new_work_dir
 
 
 def _sent() -> Column:
@@ -83,3 +86,21 @@ def outcomes_by_batch(outbox: DataFrame) -> DataFrame:
         F.min("sent_at").alias("first_at"),
         F.max("sent_at").alias("last_at"),
     )
+
+
+def alert_latency(valid: DataFrame, outbox: DataFrame) -> DataFrame:
+    """Per UTC date: alerts raised, those delivered, and their median and greatest delay in seconds.
+
+    ``valid`` are observations with their topic time ``record_time``. An alert is an id: raised at its
+    earliest topic time and delivered when it was first sent. The median is exact, also where a day has
+    more alerts than one task could hold.
+    """
+    raised = valid.where(is_alert()).groupBy("id").agg(F.min("record_time").alias("raised"))
+    sent = outbox.where(_sent()).groupBy("id").agg(F.min("sent_at").alias("sent"))
+    delay = (F.unix_micros("sent") - F.unix_micros("raised")) / F.lit(1e6)
+    path = new_work_dir(valid.sparkSession, "delays")
+    raised.join(sent, "id", "left").select(timestamp_utc_date("raised").alias("date"), delay.alias("delay")).write.parquet(path)
+    delays = valid.sparkSession.read.parquet(path)
+    days = delays.groupBy("date").agg(F.count("*").alias("alerts"), F.count("delay").alias("delivered"), F.max("delay").alias("maxSeconds"))
+    middle = exact_median(delays, ["date"], "delay", "medianSeconds")
+    return days.join(middle, "date", "left").select("date", "alerts", "delivered", "medianSeconds", "maxSeconds")

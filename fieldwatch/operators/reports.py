@@ -121,10 +121,10 @@ def count_by_severity(obs: DataFrame, contiguous: bool = False) -> DataFrame:
 def with_share(report: DataFrame, value: str = "count", name: str = "percent") -> DataFrame:
     """Add each row's percentage of the column total.
 
-    Reports this is applied to have one row per type, band or quadrant, so the global
-    window gathers a handful of rows into one task.
+    The total is a separate aggregate, summed in every task before it is gathered, so the report may
+    have any number of rows.
     """
-    total = F.sum(F.col(value)).over(Window.partitionBy())
+    total = report.agg(F.sum(value)).scalar()
     return report.withColumn(name, F.try_divide(F.col(value) * F.lit(100.0), total))
 
 

@@ -245,3 +245,22 @@ def correlations(df: DataFrame, columns: list[str]) -> DataFrame:
         rows.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), r.alias("r")))
     return moments.select(F.inline(F.array(*rows)))
 
+
+def weighted_correlations(groups: DataFrame, weight: str, columns: list[str], within: dict[str, str]) -> DataFrame:
+    """Pearson r for each pair of ``columns`` over rows that are already summed up in groups.
+
+    Each of ``groups`` stands for ``weight`` rows with these means. Where a column varies inside the
+    groups, ``within`` names the column with its variance there; of two such columns, r can't be
+    told. The result is that of ``correlations`` over the rows.
+    """
+    share = lambda x: F.sum(F.col(weight) * x) / F.sum(weight)
+    means = groups.agg(*(share(F.col(c)).alias(c) for c in columns), F.sum(weight).alias("n")).first()
+    apart = {c: F.col(c) - F.lit(means[c]) for c in columns}
+    variance = {c: share(apart[c] * apart[c] + (F.col(within[c]) if c in within else 0.0)) for c in columns}
+    pairs = [(a, b) for k, a in enumerate(columns) for b in columns[k + 1 :]]
+    moments = groups.agg(*(F.struct(share(apart[a] * apart[b]).alias("cov"), F.sqrt(variance[a] * variance[b]).alias("room")).alias(f"{k}") for k, (a, b) in enumerate(pairs)))
+    known = F.lit((means["n"] or 0) >= 2)
+    return moments.select(F.inline(F.array(*(
+        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.when(known & (F.col(f"`{k}`.room") > 0), F.col(f"`{k}`.cov") / F.col(f"`{k}`.room")).alias("r"))
+        for k, (a, b) in enumerate(pairs)
+    ))))

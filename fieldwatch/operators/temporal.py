@@ -82,3 +82,36 @@ def time_bounds(obs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         F.count(F.lit(1)).alias("count"),
     ]
     return obs.groupBy(*by).agg(*aggs) if by else obs.agg(*aggs)
+
+
+def hourly_summary(obs: DataFrame) -> DataFrame:
+    """Counts and scores by animal type and hour, from which every report on time can be made.
+
+    ``timestamp`` is the hour's beginning, so the calendar functions apply to it.
+    """
+    hour = (F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(3600))).alias("timestamp")
+    return obs.groupBy("animalType", hour).agg(
+        F.count(F.lit(1)).alias("count"), F.count_if(is_alert()).alias("alerts"), F.count("injuryIndex").alias("scores"),
+        F.sum("injuryIndex").alias("total"), F.min("injuryIndex").alias("least"), F.max("injuryIndex").alias("greatest"),
+    )
+
+
+def reports_by_time(hours: DataFrame) -> dict[str, DataFrame]:
+    """Seven reports from an ``hourly_summary``, by name."""
+    hour, day, part = utc_hour("timestamp").alias("hour"), utc_date("timestamp").alias("date"), season(utc_month("timestamp")).alias("season")
+    count = lambda *keys: hours.groupBy(*keys).agg(F.sum("count").alias("count")).orderBy(*range(1, len(keys) + 1))
+    return {
+        "timeAnalysis": count(hour),
+        "incidentsByDayOfWeek": count(iso_weekday("timestamp").alias("weekday")),
+        "hourlyDailyData": count(day, hour),
+        "seasonalData": count(part),
+        "seasonalAnalysis": hours.groupBy(part).agg(
+            F.try_divide(F.sum("total"), F.sum("scores")).alias("avgInjuryIndex"),
+            F.min("least").alias("minInjuryIndex"), F.max("greatest").alias("maxInjuryIndex"),
+        ),
+        "animalSeasonData": count("animalType", part),
+        "highSeverity": hours.groupBy("animalType").agg(
+            F.sum("count").alias("rows"), F.sum("alerts").alias("alerts"),
+            F.try_divide(F.sum("alerts").cast("double"), F.sum("count")).alias("alert_rate"),
+        ),
+    }

@@ -12,21 +12,22 @@ import datetime as _dt
 import os
 import time as _time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwatch.operators import delivery, messages, offsets, quality, reports
+from fieldwatch.operators import cleaning, delivery, geo, messages, offsets, quality, reports, stats, temporal
 from fieldwatch.operators.outbox import redelivery
 from fieldwatch.schema import (
     ALERTER_GROUP,
     ARCHIVER_GROUP,
+    OBSERVATION,
     OBSERVATION_FIELDS,
     REPORT_SCHEMAS,
 )
-from fieldwatch.session import new_work_dir
+from fieldwatch.session import checkpoint_root, new_work_dir
 from fieldwatch.sources import lake as lake_io
 from fieldwatch.sources.reports_io import read_report, write_report
-from fieldwatch.sources.tables import read_lake_table, read_messages, read_offsets, read_outbox
+from fieldwatch.sources.tables import read_gateway_messages, read_lake_table, read_messages, read_offsets, read_outbox
 from fieldwatch.sources.topic import FileTransport, write_topic
 
 TOPIC = "field-sightings"
@@ -85,30 +86,65 @@ def compute_reports(obs: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def run_reports(obs: DataFrame, out: str, mode: str = "errorifexists") -> dict[str, str]:
-    """Write the six reports as CSV directories ``<out>/<name>``; return the paths.
+def write_reports(found: dict[str, DataFrame], out: str, mode: str, large: tuple[str, ...] = ()) -> dict[str, int]:
+    """Write each report as the CSV directory ``<out>/<name>`` and return the row counts.
+
+    Rows are counted while they are written. Reports are one file, except those named in
+    ``large``. Any failure stops the run.
+    """
+    counts = {}
+    for name, report in found.items():
+        seen = Observation(name)
+        counted = (report if name in large else report.coalesce(1)).observe(seen, F.count(F.lit(1)).alias("rows"))
+        write_report(counted, os.path.join(out, name), mode=mode)
+        counts[name] = seen.get.get("rows", 0)
+    return counts
+
+
+def run_reports(obs: DataFrame, out: str, mode: str = "errorifexists") -> dict[str, int]:
+    """Write the six reports as CSV directories ``<out>/<name>``; return their row counts.
 
     Small reports are written as one ordered file; density keeps its distributed,
-    range-partitioned sort, whose part files are in order. Any failure stops the run.
-    ``mode="overwrite"`` replaces earlier reports in a folder the caller owns; the
-    default refuses to touch existing output.
+    range-partitioned sort, whose part files are in order. ``mode="overwrite"`` replaces
+    earlier reports in a folder the caller owns; the default refuses to touch existing output.
     """
-    paths = {}
-    for name, report in compute_reports(obs).items():
-        path = os.path.join(out, name)
-        write_report(report if name == "animalDensity" else report.coalesce(1), path, mode=mode)
-        paths[name] = path
-    return paths
+    return write_reports(compute_reports(obs), out, mode, large=("animalDensity",))
+
+
+def _report_rows(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    return spark.createDataFrame(sorted(counts.items()), "report string, rows bigint")
 
 
 def lake_reports(spark: SparkSession, root: str) -> DataFrame:
     """Compute and write the six lake reports; one row per report with its row count."""
     out = new_work_dir(spark, "lake-reports")
-    paths = run_reports(_observations(spark, root), out, mode="overwrite")
-    counts = [
-        (name, read_report(spark, path, REPORT_SCHEMAS[name]).count()) for name, path in paths.items()
-    ]
-    return spark.createDataFrame(counts, "report string, rows bigint")
+    return _report_rows(spark, run_reports(_observations(spark, root), out, mode="overwrite"))
+
+
+def run_further_reports(obs: DataFrame, out: str, mode: str = "errorifexists") -> dict[str, int]:
+    """Write eleven reports on time, place and scores as CSV directories; return their row counts.
+
+    The lake is scanned three times: for a summary by type and hour, for one by position, and for
+    the scores by type, which the exact median reads more than once. Every report is made from these.
+    """
+    spark, work = obs.sparkSession, new_work_dir(obs.sparkSession, "report-bases")
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(os.path.join(work, name))
+        return spark.read.schema(df.schema).parquet(os.path.join(work, name))
+
+    hours = kept(temporal.hourly_summary(obs), "hours")
+    places = kept(geo.position_summary(obs), "places")
+    scores = kept(obs.select("animalType", "injuryIndex"), "scores")
+    return write_reports({**temporal.reports_by_time(hours), **geo.reports_by_place(places),
+                          "medianInjury": stats.exact_median(scores, ["animalType"], "injuryIndex", "medianInjuryIndex")},
+                         out, mode, large=("locationData",))
+
+
+def further_lake_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Compute and write the eleven further lake reports; one row per report with its row count."""
+    out = new_work_dir(spark, "further-reports")
+    return _report_rows(spark, run_further_reports(_observations(spark, root), out, mode="overwrite"))
 
 
 # ---------------------------------------------------------------- merge, compaction
@@ -167,17 +203,19 @@ def run_archive_resume(
 ) -> DataFrame:
     """Append the records the archiver has not passed to a date lake, then commit.
 
-    ``commits`` is the commit log; the new commits are appended to ``commits_root``
-    only after the lake write succeeded, so a crash in between re-archives (never
-    loses) records. Returns the appended rows.
+    ``commits`` is the commit log. What is to be done is fixed first, as a range of offsets per
+    partition: records that reach a live topic meanwhile are left for the next run. The ranges'
+    ends are appended to ``commits_root`` only after the lake write succeeded, so a crash in
+    between re-archives (never loses) records. Returns the appended rows.
     """
-    valid = messages.valid_observations(records)
-    todo = offsets.records_to_archive(valid, commits, ARCHIVER_GROUP, records).cache()
+    checkpoint_root(records.sparkSession)
+    ranges = offsets.pending_ranges(commits, ARCHIVER_GROUP, records).checkpoint()
+    pending = messages.valid_observations(offsets.in_ranges(records, ranges))
+    todo = pending.select("partition", "offset", *OBSERVATION_FIELDS).cache()
     if not todo.isEmpty():
         lake_io.write_date_lake(todo, lake_root, mode="append")
-    if not records.isEmpty():
-        stamp = now or _dt.datetime.now(_dt.timezone.utc)
-        offsets.next_commits(records, ARCHIVER_GROUP, TOPIC, stamp).write.mode("append").parquet(commits_root)
+    stamp = now or _dt.datetime.now(_dt.timezone.utc)
+    offsets.commits_of(ranges, ARCHIVER_GROUP, TOPIC, stamp).write.mode("append").parquet(commits_root)
     return todo
 
 
@@ -203,22 +241,20 @@ def run_alert_resume(
 ) -> DataFrame:
     """Deliver the alerts the alerter has not passed, record outcomes, then commit.
 
-    Every record read counts as passed, alerting or not. Alerts whose id the outbox already
-    shows as sent are skipped. A run has a batch id of its own, unless given one, and never
-    replaces the outcomes of another. Outcomes are written
-    to ``outbox_root/batch_id=<n>`` before the commits, and the outcome rows are read
-    back from there, so the sender runs once per alert.
+    Every record in the fixed ranges of offsets counts as passed, alerting or not (see
+    ``run_archive_resume``). Alerts whose id the outbox already shows as sent are skipped. A
+    run has a batch id of its own, unless given one, and never replaces the outcomes of
+    another. Outcomes are written to ``outbox_root/batch_id=<n>`` before the commits.
     """
     batch_id = _new_batch_id() if batch_id is None else batch_id
-    valid = messages.valid_observations(records)
-    todo = offsets.alerts_to_resume(valid, commits, outbox, ALERTER_GROUP, records).cache()
+    checkpoint_root(records.sparkSession)
+    ranges = offsets.pending_ranges(commits, ALERTER_GROUP, records).checkpoint()
+    pending = messages.valid_observations(offsets.in_ranges(records, ranges))
+    todo = offsets.alerts_to_resume(pending, outbox).cache()
     outcomes = delivery.outbox_rows(delivery.deliver(todo, sender), batch_id).drop("batch_id")
-    target = os.path.join(outbox_root, f"batch_id={batch_id}")
-    outcomes.write.mode("errorifexists").parquet(target)
-    written = outbox.sparkSession.read.parquet(target)
-    if not records.isEmpty():
-        stamp = now or _dt.datetime.now(_dt.timezone.utc)
-        offsets.next_commits(records, ALERTER_GROUP, TOPIC, stamp).write.mode("append").parquet(commits_root)
+    outcomes.write.mode("errorifexists").parquet(os.path.join(outbox_root, f"batch_id={batch_id}"))
+    stamp = now or _dt.datetime.now(_dt.timezone.utc)
+    offsets.commits_of(ranges, ALERTER_GROUP, TOPIC, stamp).write.mode("append").parquet(commits_root)
     return todo
 
 
@@ -248,15 +284,6 @@ def audit_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def domain_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Write the lake rows failing a domain rule, with their failed rules."""
-    failing = quality.failed_rules(read_lake_table(spark, root))
-    out = new_work_dir(spark, "domain-quarantine")
-    failing.write.parquet(out)
-    return spark.read.parquet(out)
-
-
-
 def domain_violations(spark: SparkSession, root: str) -> DataFrame:
     """Count lake rows failing each domain rule, after writing them to a quarantine table."""
     out = new_work_dir(spark, "domain-quarantine")
@@ -288,8 +315,9 @@ def quarantine_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_topic_lake(spark: SparkSession, root: str) -> DataFrame:
     """Records the archiver passed but the lake lacks, written as a backfill set."""
-    valid = messages.valid_observations(read_messages(spark, root))
-    missing = offsets.reconcile_topic_lake(valid, read_offsets(spark, root), read_lake_table(spark, root), ARCHIVER_GROUP)
+    ranges = offsets.passed_ranges(read_offsets(spark, root), ARCHIVER_GROUP)
+    passed = messages.valid_observations(offsets.in_ranges(read_messages(spark, root), ranges))
+    missing = offsets.missing_from_lake(passed, read_lake_table(spark, root))
     out = new_work_dir(spark, "backfill")
     missing.write.parquet(out)
     return spark.read.parquet(out)
@@ -316,8 +344,8 @@ def run_redelivery(
     ).select("id", "_r.partition", "_r.offset", "_r.animalType", "_r.injuryIndex")
     alerts = first.join(listed.select("id"), "id", "left_semi")
     attempts = outbox.groupBy("id").agg((F.max("attempt") + 1).cast("int").alias("attempt"))
-    sent = delivery.deliver(alerts, sender).drop("attempt").join(attempts, "id")
-    outcomes = delivery.outbox_rows(sent, batch_id).drop("batch_id")
+    # Nothing is shuffled after the sending, so a lost executor repeats no finished task.
+    outcomes = delivery.outbox_rows(delivery.deliver(alerts.join(attempts, "id"), sender), batch_id).drop("batch_id")
     target = os.path.join(outbox_root, f"batch_id={batch_id}")
     outcomes.write.mode("errorifexists").parquet(target)
     return records.sparkSession.read.parquet(target)
@@ -329,3 +357,18 @@ def alert_redelivery(spark: SparkSession, root: str) -> DataFrame:
     listed = redelivery(outbox)
     run_redelivery(read_messages(spark, root), outbox, delivery.DryRunSender(), new_work_dir(spark, "redelivery"))
     return listed
+
+
+def clean_observations(spark: SparkSession, root: str) -> DataFrame:
+    """One clean row per observation id from archive, topic and gateways; the rest is set aside.
+
+    Rows outside the domains are written to a quarantine table with the rules they fail.
+    """
+    work = new_work_dir(spark, "clean-observations")
+    parsed = messages.parse_records(read_messages(spark, root).unionByName(read_gateway_messages(spark, root)))
+    received = _observations(spark, root).unionByName(parsed.where("accepted").select(*OBSERVATION_FIELDS))
+    checked = cleaning.checked_observations(received).withColumn("quarantine", F.size("failed_rules") > 0)
+    checked.write.partitionBy("quarantine").parquet(os.path.join(work, "checked"))
+    good = spark.read.parquet(os.path.join(work, "checked")).where("not quarantine")
+    cleaning.one_per_id(good).write.parquet(os.path.join(work, "clean"))
+    return spark.read.schema(OBSERVATION).parquet(os.path.join(work, "clean"))

@@ -216,3 +216,8 @@ def injury_forecast(spark: SparkSession, root: str) -> DataFrame:
 def alert_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Alerts of the same position and type with at most an hour between them, as incidents."""
     return incidents.alert_incidents(lake(spark, root))
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of the trend forecast and of repeating the week before, per animal type, on past weeks."""
+    return forecast.forecast_backtest(lake(spark, root))

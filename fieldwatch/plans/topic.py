@@ -8,13 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldwatch.operators import messages, offsets, outbox, quality
-from fieldwatch.schema import ALERTER_GROUP, ARCHIVER_GROUP
-from fieldwatch.sources.tables import read_lake_table, read_messages, read_offsets, read_outbox
-
-
-def quarantine_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Every topic record, accepted with its six fields or rejected with a reason."""
-    return messages.quarantine(read_messages(spark, root))
+from fieldwatch.schema import ALERTER_GROUP
+from fieldwatch.sources.tables import read_gateway_messages, read_lake_table, read_messages, read_offsets, read_outbox
 
 
 def reject_reason_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -52,16 +47,21 @@ def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
     return offsets.consumer_lag(read_offsets(spark, root), read_messages(spark, root))
 
 
-def reconcile_topic_lake(spark: SparkSession, root: str) -> DataFrame:
-    """Valid records the archiver passed whose id is missing from the lake."""
-    valid = messages.valid_observations(read_messages(spark, root))
-    return offsets.reconcile_topic_lake(valid, read_offsets(spark, root), read_lake_table(spark, root), ARCHIVER_GROUP)
-
-
 def undelivered_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts the alerter passed that never reached the chat service."""
-    valid = messages.valid_observations(read_messages(spark, root))
-    return offsets.undelivered_alerts(valid, read_offsets(spark, root), read_outbox(spark, root), ALERTER_GROUP)
+    ranges = offsets.passed_ranges(read_offsets(spark, root), ALERTER_GROUP)
+    passed = messages.valid_observations(offsets.in_ranges(read_messages(spark, root), ranges))
+    return offsets.undelivered_alerts(passed, read_outbox(spark, root))
+
+
+def decode_envelope(spark: SparkSession, root: str) -> DataFrame:
+    """Key and value of every record of devices and gateways as text."""
+    return messages.decode_envelope(read_messages(spark, root).unionByName(read_gateway_messages(spark, root)))
+
+
+def alert_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, how long alerts took from the topic to the chat service."""
+    return outbox.alert_latency(messages.valid_observations(read_messages(spark, root)), read_outbox(spark, root))
 
 
 def alert_delivery_status(spark: SparkSession, root: str) -> DataFrame:
@@ -69,11 +69,6 @@ def alert_delivery_status(spark: SparkSession, root: str) -> DataFrame:
     return outbox.delivery_status(read_outbox(spark, root))
 
 
-def alert_redelivery(spark: SparkSession, root: str) -> DataFrame:
-    """Alerts whose every recorded delivery attempt failed."""
-    return outbox.redelivery(read_outbox(spark, root))
-
-
 def alert_outbox_by_batch(spark: SparkSession, root: str) -> DataFrame:
     """Delivery attempts, outcomes and repeated sends per alerting micro-batch."""
     return outbox.outcomes_by_batch(read_outbox(spark, root))
@@ -84,11 +79,6 @@ def delivery_failure_summary(spark: SparkSession, root: str) -> DataFrame:
     return outbox.failure_summary(read_outbox(spark, root))
 
 
-def domain_violations(spark: SparkSession, root: str) -> DataFrame:
-    """Lake rows outside the observation domains, per rule."""
-    return quality.domain_violations(read_lake_table(spark, root))
-
-
 def duplicate_lake_ids(spark: SparkSession, root: str) -> DataFrame:
     """Ids held by several lake rows, with copies, directories and versions."""
     return quality.duplicate_ids(read_lake_table(spark, root))

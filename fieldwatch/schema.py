@@ -57,12 +57,14 @@ OUTBOX = T.StructType(
 
 # Table names inside a data folder.
 MESSAGES_TABLE = "sensor_messages"
+GATEWAY_TABLE = "gateway_messages"
 LAKE_TABLE = "sighting_lake"
 OFFSETS_TABLE = "stream_offsets"
 OUTBOX_TABLE = "alert_outbox"
 
 TABLE_SCHEMAS = {
     MESSAGES_TABLE: ENVELOPE,
+    GATEWAY_TABLE: ENVELOPE,
     LAKE_TABLE: LAKE,
     OFFSETS_TABLE: OFFSETS,
     OUTBOX_TABLE: OUTBOX,

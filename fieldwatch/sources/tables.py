@@ -1,4 +1,4 @@
-"""Readers for the four tables of a data folder.
+"""Readers for the tables of a data folder.
 
 Each table is read with its declared schema rather than one inferred from footers, so
 column types are fixed and Catalyst can prune columns and push filters into the Parquet
@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldwatch.schema import (
+    GATEWAY_TABLE,
     LAKE_TABLE,
     MESSAGES_TABLE,
     OFFSETS_TABLE,
@@ -35,6 +36,11 @@ def read_messages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, MESSAGES_TABLE)
 
 
+def read_gateway_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The topic's records that field gateways forwarded, in partitions of their own."""
+    return read_table(spark, root, GATEWAY_TABLE)
+
+
 def read_lake_table(spark: SparkSession, root: str) -> DataFrame:
     """The archived observations, with the batch directory each was written to."""
     return read_table(spark, root, LAKE_TABLE)

@@ -96,7 +96,7 @@ def test_outbox_reports(spark, data_root, folder):
             redo.append((i, len(rs), min(errs) if errs else None))
     got = [(r.id, r.delivered, r.attempts, r.sends) for r in topic.alert_delivery_status(spark, root).collect()]
     assert sorted(got) == sorted(status)
-    got = [(r.id, r.failures, r.last_error) for r in topic.alert_redelivery(spark, root).collect()]
+    got = [(r.id, r.failures, r.last_error) for r in jobs.alert_redelivery(spark, root).collect()]
     assert sorted(got, key=repr) == sorted(redo, key=repr)
     daily = collections.defaultdict(set)
     for r in rows:

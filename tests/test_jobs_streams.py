@@ -52,7 +52,7 @@ def test_csv_report_keeps_text_exactly(spark, scratch):
 def test_lake_reports_rerun_and_match_direct(spark, data_root, scratch):
     root = os.path.join(data_root, "sf0.01")
     obs = spark.read.parquet(os.path.join(root, "sighting_lake.parquet"))
-    paths = jobs.run_reports(obs, scratch)
+    counts = jobs.run_reports(obs, scratch)
     jobs.run_reports(obs, scratch, mode="overwrite")
     direct = {
         "animaltype": reports.count_by_type(obs),
@@ -62,8 +62,9 @@ def test_lake_reports_rerun_and_match_direct(spark, data_root, scratch):
         "animalDensity": reports.density(obs),
         "injurySeverity": reports.count_by_severity(obs),
     }
-    for name, path in paths.items():
-        back = [tuple(r) for r in read_report(spark, path, REPORT_SCHEMAS[name]).collect()]
+    for name, count in counts.items():
+        back = [tuple(r) for r in read_report(spark, os.path.join(scratch, name), REPORT_SCHEMAS[name]).collect()]
+        assert len(back) == count
         assert_rows_equal(back, [tuple(r) for r in direct[name].collect()], rel=1e-12, abs_tol=1e-9)
 
 

@@ -9,8 +9,9 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from fieldwatch.functions.wire import with_parsed
 from fieldwatch.operators import messages
-from fieldwatch.plans import topic
+from fieldwatch.plans import jobs, topic
 from tests.conftest import assert_rows_equal
 
 FIELDS = ("id", "timestamp", "latitude", "longitude", "injuryIndex", "animalType")
@@ -73,7 +74,7 @@ def test_quarantine_matches_python_json(spark, data_root, folder):
         want.append((p, o, reason is None) + (fields or (None,) * 6))
     got = [
         (r.partition, r.offset, r.accepted, r.id, r.timestamp, r.latitude, r.longitude, r.injuryIndex, r.animalType)
-        for r in topic.quarantine_messages(spark, root).collect()
+        for r in jobs.quarantine_messages(spark, root).collect()
     ]
     assert_rows_equal(got, want, rel=0, abs_tol=0)
 
@@ -107,6 +108,7 @@ def test_edge_messages(spark):
         (b'{"id":"a","timestamp":1,"latitude":1,"longitude":2,"injuryIndex":NaN,"animalType":"C"}', "malformed"),
         (b'{"id":"a","timestamp":1.5,"latitude":1,"longitude":2,"injuryIndex":9,"animalType":"C"}', "wrong_type"),
         (b'{"id":7.5,"timestamp":1,"latitude":1,"longitude":2,"injuryIndex":9,"animalType":"C"}', "wrong_type"),
+        (b'{"id":1.0,"timestamp":1,"latitude":1,"longitude":2,"injuryIndex":9,"animalType":"C"}', "wrong_type"),
         (b'{"id":true,"timestamp":1,"latitude":1,"longitude":2,"injuryIndex":9,"animalType":"C"}', "wrong_type"),
         (b'{"id":"a","timestamp":1,"latitude":1,"longitude":2,"injuryIndex":9,"animalType":3}', "wrong_type"),
         (b'{"id":"a","timestamp":1,"latitude":true,"longitude":2,"injuryIndex":9,"animalType":"C"}', "wrong_type"),
@@ -136,4 +138,34 @@ def test_edge_messages(spark):
         assert got[i].accepted == (reason is None)
         assert classify(value)[0] == reason, value
     assert got[2].id == "7"
-    assert got[25].id == "b"  # a repeated key keeps its last value
+    assert got[26].id == "b"  # a repeated key keeps its last value
+
+
+def test_ids_keep_all_their_digits(spark):
+    # made-up ids: longer than any number type, repeated keys of which the last counts
+    long = "1234567890123456789012345678901234567890123456"
+    cases = {long: long, "-5": "-5", "1e3": None, "1,\"id\":22": "22", f"1.5,\"id\":{long}": long, "\"x\",\"id\":5.0": None, '"1.0"': "1.0"}
+    text = '{"id":%s,"timestamp":1,"latitude":1,"longitude":2,"injuryIndex":9,"animalType":"C"}'
+    df = spark.createDataFrame([(k, (text % given).encode()) for k, given in enumerate(cases)], "k int, value binary")
+    assert [r.id for r in with_parsed(df).orderBy("k").collect()] == [*cases.values()]
+
+
+def test_nothing_may_follow_the_object(spark):
+    text = '{"id":"a","timestamp":1,"latitude":1,"longitude":2,"injuryIndex":9,"animalType":"C"}'
+    tails = [" \n", "{}", ',"fieldwatch:end-of-message",{}', ',1],[{}', ",{}"]
+    df = spark.createDataFrame([(k, (text + tail).encode()) for k, tail in enumerate(tails)], "k int, value binary")
+    assert [r.accepted for r in with_parsed(df).orderBy("k").collect()] == [True] + [False] * 4
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_gateway_messages_match_python_json(spark, data_root, folder):
+    path = os.path.join(data_root, folder, "gateway_messages.parquet")
+    want = [(p, o, fields) for (p, o), r in brute_force(path).items() for reason, fields in [classify(r["value"])] if reason is None]
+    got = [(r.partition, r.offset, tuple(r)[3:]) for r in messages.valid_observations(spark.read.parquet(path)).collect()]
+    assert sorted(map(repr, got)) == sorted(map(repr, want))
+
+
+def test_decoded_envelopes_are_unchanged(spark):
+    rows = [(b"a", " é\t\n".encode()), (None, b""), (b"", None), (b"a", b"\xff{")]
+    got = messages.decode_envelope(spark.createDataFrame(rows, "key binary, value binary")).collect()
+    assert [tuple(r) for r in got[:3]] == [("a", " é\t\n"), (None, ""), ("", None)] and got[3].key == "a"
