@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from sentencepiece import SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from fieldwatch.llm.pieces import REMEMBERED, Remembered, binary_rows, laid_out
 from fieldwatch.llm.words import buffers, slices
@@ -119,6 +118,9 @@ class Codec:
     """A model's normaliser, and its vocabulary applied to normalised segments."""
 
     def __init__(self, model: bytes):
+        # Imported here because Spark can't ship this class to its workers with the module.
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto
+
         proto = ModelProto.FromString(model)
         kinds = {piece.type for piece in proto.pieces}
         strings = [piece.piece for piece in proto.pieces if piece.type == NORMAL]
