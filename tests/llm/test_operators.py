@@ -219,18 +219,18 @@ def test_language_model_learns_an_order_that_frequencies_miss():
     assert min(chances[k, (k + 1) % 4, (k + 2) % 4] for k in range(4)) > 0.8
 
 
-def test_neighbours_are_exact_and_tell_labels_apart(spark):
+def test_neighbours_are_exact_and_tell_labels_apart(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "COMMON", 40)
     draw = np.random.default_rng(3)
     texts = pa.array([" ".join(f"w{x}" for x in draw.zipf(1.3, 60) % 500) for _ in range(300)], pa.large_string())
     words = np.unique(neighbours.split_words(texts, lower=True).hashes())
-    index = neighbours.Index(texts, words, draw.random(len(words)) + 0.1)
     text, term, count = neighbours.term_counts(texts, words)
+    index = neighbours.Index(text, term, count, 300, words, draw.random(len(words)) + 0.1)
     dense = np.zeros((300, len(words)))
-    dense[text, term] = (1 + np.log(count)) * index.idf[term]
+    dense[text, term] = (1 + np.log(count)) * index.value[term]
     dense /= np.linalg.norm(dense, axis=1, keepdims=True)
-    for row in range(0, 300, 10):
-        used = np.flatnonzero(dense[row])
-        near, cosine = index.nearest(used, dense[row, used], 8)
+    monkeypatch.setattr(neighbours, "TOGETHER", 7)
+    for row, (near, cosine) in enumerate(index.nearest_of(text, term, dense[text, term], 300, 8)):
         assert np.allclose(cosine, np.sort(dense @ dense[row])[::-1][:8]) and near[0] == row
     rows = [(k, " ".join(f"w{x}" for x in draw.integers(0, 300, 40)) + (" rude nasty" if k % 4 == 0 else ""), int(k % 4 == 0)) for k in range(400)]
     frame = spark.createDataFrame([*rows, (None, None, 0)], "doc_id long, text string, bad int")
