@@ -1,8 +1,8 @@
 """Tokenizing whole Arrow columns by their distinct pieces.
 
-A text is cut wherever white space follows a character that isn't white space. The
-tokenizers used here never make a token, or look for one, across such a cut, so a piece has
-the same tokens wherever it stands. Each distinct piece is tokenized once by a worker.
+A text is cut wherever white space follows a character that isn't white space, and where a
+punctuation mark follows an ASCII letter. The tokenizers used here never make a token, or look
+for one, across such a cut, so a piece has the same tokens wherever it stands. Each distinct piece is tokenized once by a worker.
 """
 
 from __future__ import annotations
@@ -15,6 +15,10 @@ import pyarrow as pa
 
 from fieldwatch.llm.words import NOT_SPACE, buffers
 
+#: ASCII letters, and marks that end a word before them and are in no special token.
+_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+_MARK = np.array([chr(b) in ".,;:!?" for b in range(256)])
+
 #: Pieces that a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
 
@@ -30,7 +34,7 @@ def cut(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
     data, bounds = buffers(texts)
     solid = NOT_SPACE[data]
     starts = np.zeros(len(data) + 1, dtype=bool)
-    starts[1:-1] = solid[:-1] & ~solid[1:]
+    starts[1:-1] = (solid[:-1] & ~solid[1:]) | (_LETTER[data[:-1]] & _MARK[data[1:]])
     starts[bounds] = True
     at = np.flatnonzero(starts)
     if len(at) < 2:
