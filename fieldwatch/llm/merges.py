@@ -90,50 +90,73 @@ class Merges:
 class Encoder:
     """Emits a word's tokens while its symbols arrive, in memory that its length does not change.
 
+    What later symbols can depend on is a state: the positions where a token may have begun, each as
+    (trie node since then, last token before it). States and the steps between them are found when a
+    word first needs them and shared by all words. A step tells the last token of the encoding so far.
     A token is emitted once every position that a later link can reach leads back through it,
     which is looked up every few lookaheads, and at the end of the word.
     """
 
+    #: States that are kept before they are forgotten.
+    KEPT = 250_000
+
     def __init__(self, merges: Merges):
         self.merges = merges
+        self.size = {token: len(symbols) for token, symbols in merges.symbols.items()}
+        self.depth = {0: 0}
+        for (parent, _), node in merges.child.items():
+            self.depth[node] = self.depth[parent] + 1
+        self._reset()
+
+    def _reset(self) -> None:
+        self.states = [((0, -1),)]
+        self.number = {self.states[0]: 0}
+        self.steps: dict[tuple[int, int], tuple[int, int]] = {}
+
+    def _step(self, state: int, symbol: int) -> tuple[int, int]:
+        merges, moved, last = self.merges, [], None
+        for node, before in self.states[state]:
+            if (node := merges.child.get((node, symbol))) is None:
+                continue
+            token = merges.token.get(node)
+            if last is None and token is not None and (before < 0 or merges.apart(before, token)):
+                last = token
+            if node in merges.inside:
+                moved.append((node, before))
+        after = (*moved, (0, last))
+        if after not in self.number:
+            self.number[after] = len(self.states)
+            self.states.append(after)
+        self.steps[state, symbol] = step = self.number[after], last
+        return step
 
     def encode(self, symbols: list[int]) -> list[int]:
         return list(self.stream(iter(symbols)))
 
     def stream(self, symbols: Iterator[int]) -> Iterator[int]:
-        merges, reach = self.merges, self.merges.lookahead
-        last: dict[int, tuple[int, int]] = {}  # position -> last token there, and where it begins
-        alive = [(0, 0)]  # where a token may have begun, and its trie node so far
-        base = at = 0
+        if len(self.states) > self.KEPT:
+            self._reset()
+        steps, often = self.steps, 4 * self.merges.lookahead
+        last: list[int] = []  # the last token at each position since what was emitted
+        state = 0
         for symbol in symbols:
-            at += 1
-            moved = []
-            for begin, node in alive:
-                if (node := merges.child.get((node, symbol))) is None:
-                    continue
-                moved.append((begin, node))
-                token = merges.token.get(node)
-                if token is not None and at not in last and (begin == 0 or merges.apart(last[begin][0], token)):
-                    last[at] = (token, begin)
-            alive = [x for x in moved if x[1] in merges.inside] + [(at, 0)]
-            if at - base > 4 * reach:
-                ends = {begin for begin, _ in alive}  # all paths from here on pass one of these
+            state, token = steps.get((state, symbol)) or self._step(state, symbol)
+            last.append(token)
+            if len(last) > often:
+                ends = {len(last) - self.depth[node] for node, _ in self.states[state]}  # all paths pass one of these
                 while len(ends) > 1:
                     far = max(ends)
-                    ends = (ends - {far}) | {last[far][1] if far > base else base}
-                stable = ends.pop()
-                if stable > base:
-                    yield from self._back(last, stable, base)
-                    last = {k: v for k, v in last.items() if k >= stable}
-                    base = stable
-        yield from self._back(last, at, base)
-
-    @staticmethod
-    def _back(last: dict[int, tuple[int, int]], at: int, base: int) -> list[int]:
+                    ends = (ends - {far}) | {max(0, far - self.size[last[far - 1]])}
+                stable = max(0, ends.pop())
+                yield from self._back(last, stable)
+                del last[:stable]
+        yield from self._back(last, len(last))
+
+    def _back(self, last: list[int], at: int) -> list[int]:
         tokens = []
-        while at > base:
-            token, at = last[at]
-            tokens.append(token)
+        while at > 0:
+            tokens.append(last[at - 1])
+            at -= self.size[tokens[-1]]
         return tokens[::-1]
 
 
