@@ -25,13 +25,12 @@ from pyspark.sql import functions as F
 
 from fieldwatch.llm.store import written
 from fieldwatch.llm.words import slices
+from fieldwatch.operators.ranking import with_place
 
 #: Runs of ASCII letters and digits and of all non-ASCII characters, in lower-cased UTF-8.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 #: Stands between two texts; no word holds it.
 SEPARATOR = b"\n"
-#: ``monotonically_increasing_id`` counts the rows of a partition in its lower bits.
-ROW_BITS = 33
 
 
 def features(texts: pa.Array, longest: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,20 +76,6 @@ def gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.array([math.floor(1000 * math.log(ratio(s, t))) for s, t in zip(corpus.tolist(), target.tolist())], dtype=np.int64)
 
 
-def in_order(rows: DataFrame, *order, into: str = "rank") -> DataFrame:
-    """``rows`` with their place, from 1, in the ``order`` of the whole table.
-
-    The rows are sorted in ranges. A row's place is that within its range plus the sizes of the
-    ranges before, so no task sees more than one range. Rows that tie get places of their own.
-    """
-    at = F.monotonically_increasing_id()
-    ranged = written(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(into, at), "ranges")
-    part, place = F.shiftright(into, ROW_BITS), F.col(into).bitwiseAND((1 << ROW_BITS) - 1)
-    sizes = dict(ranged.groupBy(part.alias("part")).agg(F.count("*")).collect())
-    before = np.cumsum([0, *(sizes.get(k, 0) for k in range(max(sizes, default=0) + 1))]).tolist()
-    return ranged.withColumn(into, F.element_at(F.lit(before), part.cast("int") + 1) + place + 1)
-
-
 def importance(docs: DataFrame, target: DataFrame, percent: int = 10, least_words: int = 20, longest: int = 1,
                buckets: int = 10_000, seed: int = 2024, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Weight, score and rank of each of ``docs`` when drawing ones that are like ``target``.
@@ -120,7 +105,7 @@ def importance(docs: DataFrame, target: DataFrame, percent: int = 10, least_word
     noise = F.floor(F.lit(-1000.0) * F.log(-F.log(chance)))
     scored = written(weighed.withColumn("score", F.col("weight") + noise).withColumn("able", F.col("n_words") >= least_words), "scores")
     drawn = scored.where("able").count() * percent // 100
-    placed = in_order(scored, F.col("able").desc(), F.col("score").desc(), F.col("key").asc())
+    placed = with_place(scored, F.col("able").desc(), F.col("score").desc(), F.col("key").asc(), into="rank")
     return placed.select(F.col("key").alias(key), "n_features", "weight", "score", F.when(F.col("rank") <= drawn, F.col("rank")).alias("rank"))
 
 

@@ -68,13 +68,6 @@ def test_importance(spark, docs, longest):
     assert {row.doc_id for row in drawn.collect()} == {row[0] for row in expected if row[4] and row[0] is not None}
 
 
-def test_places_in_the_order_of_a_table(spark):
-    rows = spark.range(1000).select((F.col("id") * 7919 % 100).alias("x"), "id").repartition(5)
-    placed = resampling.in_order(rows, F.col("x").desc(), F.col("id").asc(), into="place").orderBy("place").collect()
-    assert [row.place for row in placed] == [*range(1, 1001)]
-    assert [(row.x, row.id) for row in placed] == sorted(((row.x, row.id) for row in placed), key=lambda x: (-x[0], x[1]))
-
-
 def byte_places(text, places):
     sizes = np.cumsum([0, *(len(c.encode()) for c in text)])
     return [int(sizes[k]) for k in places]
