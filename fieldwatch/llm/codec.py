@@ -20,7 +20,7 @@ from fieldwatch.llm.pieces import REMEMBERED, Remembered, binary_rows, cut, laid
 from fieldwatch.llm.splitting import merges_of, splitter
 from fieldwatch.llm.words import slices
 
-_tools: dict[int, tuple[Callable[[str], list[int | bytes]], Decoder]] = {}
+_tools: dict[int, tuple[Callable[[str], list[int | bytes]], Decoder, Encoder]] = {}
 
 
 class Decoder:
@@ -54,13 +54,14 @@ class Decoder:
 def piece_codec(description: str) -> tuple[Remembered, str]:
     """For each piece of text its packed ids and their decoded text, and the gap between pieces.
 
-    A worker keeps the tokenizer's tables; what is remembered of pieces goes with the task.
+    A worker keeps the tokenizer's tables and the encoder's steps; what is remembered of pieces goes
+    with the task.
     """
-    if (name := hash(description)) not in _tools:
-        _tools[name] = splitter(description), Decoder(description)
-    split, decoder = _tools[name]
     merges = merges_of(description)
-    encode = Encoder(merges).encode
+    if (name := hash(description)) not in _tools:
+        _tools[name] = splitter(description), Decoder(description), Encoder(merges)
+    split, decoder, encoder = _tools[name]
+    encode = encoder.encode
     words = Remembered(lambda new: [[word] if isinstance(word, int) else encode(merges.word(word)) for word in new], REMEMBERED // 4)
 
     def run(pieces: list[str]) -> list[tuple[bytes, str]]:
