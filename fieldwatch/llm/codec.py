@@ -9,7 +9,6 @@ from struct import pack
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from fieldwatch.llm.merges import Encoder, byte_letters
 from fieldwatch.llm.pieces import REMEMBERED, Remembered, binary_rows, cut, laid_out
 from fieldwatch.llm.splitting import merges_of, splitter
-from fieldwatch.llm.words import slices
+from fieldwatch.llm.words import SLICE_BYTES, slices
 
 _tools: dict[int, tuple[Callable[[str], list[int | bytes]], Decoder, Encoder]] = {}
 
@@ -34,46 +33,36 @@ class Decoder:
         merges = merges_of(description)
         whole = json.loads(description)
         self.plain = whole["decoder"] is None
-        self.gap = " " if self.plain else ""
         self.string = {i: s for s, i in {**merges.vocabulary, **merges.special}.items()}
-        self.special = set(merges.special.values())
-        self.byte = {letter: b for b, letter in enumerate(byte_letters())}
+        byte, special = {letter: b for b, letter in enumerate(byte_letters())}, set(merges.special.values())
+        self.raw = {} if self.plain else {
+            i: s.encode() if i in special else bytes(map(byte.__getitem__, s)) for i, s in self.string.items()
+        }
 
     def decode(self, tokens: Iterable[int]) -> str:
         if self.plain:
-            return self.gap.join(map(self.string.__getitem__, tokens))
+            return " ".join(map(self.string.__getitem__, tokens))
         held = codecs.getincrementaldecoder("utf-8")("replace")
-        parts = []
-        for token in tokens:
-            string = self.string[token]
-            raw = string.encode() if token in self.special else bytes(map(self.byte.__getitem__, string))
-            parts.append(held.decode(raw))
-        return "".join(parts) + held.decode(b"", final=True)
+        return "".join(held.decode(self.raw[token]) for token in tokens) + held.decode(b"", final=True)
 
 
-def piece_codec(description: str) -> tuple[Remembered, str]:
-    """For each piece of text its packed ids and their decoded text, and the gap between pieces.
+def piece_codec(description: str) -> tuple[Remembered, Decoder]:
+    """What gives each piece of text its packed ids, and the decoder of whole texts.
 
     A worker keeps the tokenizer's tables and the encoder's steps; what is remembered of pieces goes
     with the task.
     """
-    merges = merges_of(description)
     if (name := hash(description)) not in _tools:
-        _tools[name] = splitter(description), Decoder(description), Encoder(merges)
+        _tools[name] = splitter(description), Decoder(description), Encoder(merges_of(description))
     split, decoder, encoder = _tools[name]
-    encode = encoder.encode
-    words = Remembered(lambda new: [[word] if isinstance(word, int) else encode(merges.word(word)) for word in new], REMEMBERED // 4)
 
-    def run(pieces: list[str]) -> list[tuple[bytes, str]]:
+    def run(pieces: list[str]) -> list[bytes]:
         parts = [split(piece) for piece in pieces]
-        found = iter(words([word for part in parts for word in part]))
-        out = []
-        for part in parts:
-            ids = [token for _ in part for token in next(found)]
-            out.append((pack(f"<{len(ids)}I", *ids), decoder.decode(ids)))
-        return out
+        words = list({word: None for part in parts for word in part if isinstance(word, bytes)})
+        packed = dict(zip(words, encoder.encode_words(words)))
+        return [b"".join([packed[x] if isinstance(x, bytes) else pack("<I", x) for x in part]) for part in parts]
 
-    return Remembered(run, REMEMBERED // 4), decoder.gap
+    return Remembered(run, REMEMBERED), decoder
 
 
 def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text", into: str = "tokens") -> DataFrame:
@@ -91,16 +80,11 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text", into:
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, gap = piece_codec(shared.value)
-        for batch in slices(batches, text):
+        known, decoder = piece_codec(shared.value)
+        for batch in slices(batches, text, 4 * SLICE_BYTES):
             which, pieces, bounds = cut(batch[text])
-            packed, decoded = zip(*known(pieces)) if pieces else ((), ())
-            ids, ends = laid_out(list(packed), which, bounds)
-            # A piece without tokens leaves no gap.
-            some = np.array([len(x) > 0 for x in packed], dtype=bool)[which]
-            rows = np.concatenate([[0], np.cumsum(some)])[bounds]
-            strings = pa.array(decoded, pa.string()).take(pa.array(which[some]))
-            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(rows, pa.int32()), strings), gap)
+            ids, ends = laid_out(known(pieces), which, bounds)
+            texts = pa.array([decoder.decode(ids[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:])], pa.string())
             struct = pa.StructArray.from_arrays([pa.array(np.diff(ends)), binary_rows(ids, ends), texts], fields=list(arrow.field(into).type))
             yield pa.RecordBatch.from_arrays([struct if name == into else batch[name] for name in arrow.names], schema=arrow)
 

@@ -10,11 +10,15 @@ merge list's sufficient lookahead, on which both machines below rest.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import regex
 
 NO_RULE = (1 << 62, -1)
+#: Bits that hold a token or symbol where it shares a number with a state.
+TOKEN_BITS = 24
+TOKEN_MASK = (1 << TOKEN_BITS) - 1
 
 
 def byte_letters() -> list[str]:
@@ -87,6 +91,18 @@ class Merges:
         return [*(self.inner[b] for b in word[:-1]), self.final[word[-1]]]
 
 
+class _Steps(dict):
+    """State and symbol, as one number, to the next state and last token; found when first asked for."""
+
+    def __init__(self, find: Callable[[int, int], tuple[int, int]]):
+        self.find = find
+
+    def __missing__(self, key: int) -> int:
+        state, token = self.find(key >> TOKEN_BITS, key & TOKEN_MASK)
+        self[key] = move = state << TOKEN_BITS | token
+        return move
+
+
 class Encoder:
     """Emits a word's tokens while its symbols arrive, in memory that its length does not change.
 
@@ -102,7 +118,11 @@ class Encoder:
 
     def __init__(self, merges: Merges):
         self.merges = merges
-        self.size = {token: len(symbols) for token, symbols in merges.symbols.items()}
+        self.size = np.zeros(max(merges.symbols) + 1, np.int64)
+        for token, symbols in merges.symbols.items():
+            self.size[token] = len(symbols)
+        self.inner, self.final = np.array(merges.inner), np.array(merges.final)
+        self.often = 4 * merges.lookahead
         self.depth = {0: 0}
         for (parent, _), node in merges.child.items():
             self.depth[node] = self.depth[parent] + 1
@@ -111,7 +131,7 @@ class Encoder:
     def _reset(self) -> None:
         self.states = [((0, -1),)]
         self.number = {self.states[0]: 0}
-        self.steps: dict[tuple[int, int], tuple[int, int]] = {}
+        self.steps = _Steps(self._step)
 
     def _step(self, state: int, symbol: int) -> tuple[int, int]:
         merges, moved, last = self.merges, [], None
@@ -127,26 +147,61 @@ class Encoder:
         if after not in self.number:
             self.number[after] = len(self.states)
             self.states.append(after)
-        self.steps[state, symbol] = step = self.number[after], last
-        return step
+        return self.number[after], last
 
     def encode(self, symbols: list[int]) -> list[int]:
         return list(self.stream(iter(symbols)))
 
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The tokens of each word as little-endian 32-bit integers.
+
+        All words take their first step together, then their second, and so on. Those that are
+        longer than the machine looks back at a time are streamed one by one.
+        """
+        if len(self.states) > self.KEPT:
+            self._reset()
+        out = [b""] * len(words)
+        size = np.fromiter(map(len, words), np.int64, len(words))
+        for k in np.flatnonzero(size > self.often).tolist():
+            out[k] = np.fromiter(self.stream(iter(self.merges.word(words[k]))), "<u4").tobytes()
+        order = np.argsort(-size, kind="stable")
+        order = order[(size[order] > 0) & (size[order] <= self.often)]
+        size = size[order]
+        begin = np.cumsum(size) - size
+        data = np.frombuffer(b"".join(words[k] for k in order.tolist()), np.uint8)
+        symbols = self.inner[data]
+        symbols[begin + size - 1] = self.final[data[begin + size - 1]]
+        last, state = np.zeros(len(data), np.int64), np.zeros(len(order), np.int64)
+        for k in range(int(size.max(initial=0))):
+            going = int(np.searchsorted(-size, -k))
+            at = begin[:going] + k
+            moves = map(self.steps.__getitem__, (state[:going] << TOKEN_BITS | symbols[at]).tolist())
+            moves = np.fromiter(moves, np.int64, going)
+            state, last[at] = moves >> TOKEN_BITS, moves & TOKEN_MASK
+        kept, at, start = np.zeros(len(data), dtype=bool), begin + size, begin
+        while len(at):
+            kept[at - 1] = True
+            at = at - self.size[last[at - 1]]
+            at, start = at[at > start], start[at > start]
+        tokens, ends = last[kept].astype("<u4").tobytes(), np.concatenate([[0], np.cumsum(kept)])
+        for k, low, high in zip(order.tolist(), (4 * ends[begin]).tolist(), (4 * ends[begin + size]).tolist()):
+            out[k] = tokens[low:high]
+        return out
+
     def stream(self, symbols: Iterator[int]) -> Iterator[int]:
         if len(self.states) > self.KEPT:
             self._reset()
-        steps, often = self.steps, 4 * self.merges.lookahead
         last: list[int] = []  # the last token at each position since what was emitted
         state = 0
         for symbol in symbols:
-            state, token = steps.get((state, symbol)) or self._step(state, symbol)
-            last.append(token)
-            if len(last) > often:
+            move = self.steps[state << TOKEN_BITS | symbol]
+            state = move >> TOKEN_BITS
+            last.append(move & TOKEN_MASK)
+            if len(last) > self.often:
                 ends = {len(last) - self.depth[node] for node, _ in self.states[state]}  # all paths pass one of these
                 while len(ends) > 1:
                     far = max(ends)
-                    ends = (ends - {far}) | {max(0, far - self.size[last[far - 1]])}
+                    ends = (ends - {far}) | {max(0, far - int(self.size[last[far - 1]]))}
                 stable = max(0, ends.pop())
                 yield from self._back(last, stable)
                 del last[:stable]
@@ -156,7 +211,7 @@ class Encoder:
         tokens = []
         while at > 0:
             tokens.append(last[at - 1])
-            at -= self.size[tokens[-1]]
+            at -= int(self.size[tokens[-1]])
         return tokens[::-1]
 
 

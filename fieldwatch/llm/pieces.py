@@ -40,7 +40,7 @@ def cut(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
     if len(at) < 2:
         return np.zeros(0, np.int64), [], np.zeros(len(bounds), np.int64)
     pieces = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(data)).dictionary_encode()
-    return pieces.indices.to_numpy(), pieces.dictionary.to_pylist(), np.searchsorted(at, bounds)
+    return pieces.indices.to_numpy(), pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), np.searchsorted(at, bounds)
 
 
 class Remembered:

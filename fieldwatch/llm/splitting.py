@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Callable
+from functools import partial
 
 import regex
 from tokenizers import Tokenizer
@@ -27,9 +28,9 @@ def _normalizer(form: dict | None) -> Callable[[str], str]:
     if form is None:
         return lambda text: text
     steps = {
-        "NFC": lambda _: lambda text: text if text.isascii() else unicodedata.normalize("NFC", text),
+        "NFC": lambda _: partial(unicodedata.normalize, "NFC"),
         "Lowercase": lambda _: _lower,
-        "Replace": lambda x: lambda text, find=regex.compile(x["pattern"]["Regex"]): find.sub(x["content"], text),
+        "Replace": lambda x: partial(regex.compile(x["pattern"]["Regex"]).sub, x["content"]),
     }
     chain = [steps[x["type"]](x) for x in form.get("normalizers", [form])]
 

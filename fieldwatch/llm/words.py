@@ -113,8 +113,8 @@ def covered(at: np.ndarray, size: int, total: int) -> np.ndarray:
     return np.cumsum(change)[:total] > 0
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of text, one row at least."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, one row at least."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -122,6 +122,6 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
         low = 0
         while low < batch.num_rows:
             base = ends[low - 1] if low else 0
-            high = max(low + 1, int(np.searchsorted(ends, base + SLICE_BYTES, side="right")))
+            high = max(low + 1, int(np.searchsorted(ends, base + size, side="right")))
             yield batch.slice(low, high - low)
             low = high

@@ -186,6 +186,9 @@ def test_merge_machines_agree_with_merging_at_once():
         symbols = merges.word("".join(draw.choice("etaoinshé日a") for _ in range(n)).encode())
         tokens = merges.merge(list(symbols))
         assert list(encoder.stream(iter(symbols))) == tokens and counter.count(symbols) == len(tokens)
+    words = ["".join(draw.choice("etaoinshé日a") for _ in range(n)).encode() for n in [1, 400, 0, 7, 40, 2] * 20]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode_words(words)] == [merges.merge(merges.word(x)) if x else [] for x in words]
+    assert encoder.encode_words([]) == []
 
 
 def test_words_of_any_length_are_encoded_as_their_symbols_arrive(monkeypatch):
