@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldwatch.operators import clusters, forecast, geo, incidents, reports, stats, temporal
+from fieldwatch.operators import clusters, forecast, geo, incidents, nearby, reports, stats, temporal
 from fieldwatch.sources.tables import read_lake_table
 
 
@@ -218,6 +218,11 @@ def alert_incidents(spark: SparkSession, root: str) -> DataFrame:
     return incidents.alert_incidents(lake(spark, root))
 
 
+def alert_earlier_sightings(spark: SparkSession, root: str) -> DataFrame:
+    """For each alert, how often and when such an animal was seen nearby in the week before."""
+    return nearby.alert_earlier_sightings(lake(spark, root))
+
+
 def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Errors of the trend forecast and of repeating the week before, per animal type, on past weeks."""
     return forecast.forecast_backtest(lake(spark, root))
