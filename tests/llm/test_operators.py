@@ -222,6 +222,19 @@ def test_language_model_learns_an_order_that_frequencies_miss():
     assert min(chances[k, (k + 1) % 4, (k + 2) % 4] for k in range(4)) > 0.8
 
 
+def test_language_model_knows_which_rare_words_go_together(spark):
+    draw = random.Random(4)
+    some = lambda letter: [f"{letter}{draw.randrange(60)}" for _ in range(30)]
+    texts = [" ".join(some("x") + some("y")) for _ in range(400)]
+    halves = some("x"), some("y")
+    mixed = [word for pair in zip(*halves) for word in pair]
+    texts += [" ".join(halves[0] + halves[1]), " ".join(mixed)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scored = {r.doc_id: r for r in language_model.score_documents(frame, F.col("doc_id") < 400, frequent=4).where("doc_id >= 400").collect()}
+    assert round(scored[400].base_score, 6) == round(scored[401].base_score, 6)
+    assert scored[400].score > scored[401].score + 3 and scored[400].score > scored[400].base_score + 3
+
+
 def test_neighbours_are_exact_and_tell_labels_apart(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "COMMON", 40)
     draw = np.random.default_rng(3)
