@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ from fieldwatch.llm.words import slices, split_words
 BLOCK_BYTES = 8 << 20
 #: Column that names a row's block.
 BLOCK = "block__"
+#: Blocks that a partition of a large corpus holds.
+PARTITION_BLOCKS = 16
 
 
 def in_blocks(docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
@@ -31,6 +34,17 @@ def in_blocks(docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYTE
     return docs.withColumn(BLOCK, F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns)), F.lit(n))), n
 
 
+def kept(blocks: DataFrame, n: int) -> DataFrame:
+    """``blocks`` (``n`` of them) dealt out and sorted by block once, for several passes over them.
+
+    The rows stay on the disks of the executors, so grouping by ``BLOCK`` moves no text again.
+    The caller unpersists them after the last pass.
+    """
+    shuffled = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(n, max(shuffled, n // PARTITION_BLOCKS))
+    return blocks.repartition(partitions, BLOCK).sortWithinPartitions(BLOCK).persist(StorageLevel.DISK_ONLY)
+
+
 def word_codes(table: pa.Table, text: str, **how) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all words of a block's texts, and the bounds of each text's words."""
     codes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from fieldwatch.llm.blocks import BLOCK, BLOCK_BYTES, by_shard, in_blocks, joined, word_codes
+from fieldwatch.llm.blocks import BLOCK, BLOCK_BYTES, by_shard, in_blocks, joined, kept, word_codes
 from fieldwatch.llm.store import written
 from fieldwatch.llm.words import mix, slices
 
@@ -111,6 +111,7 @@ def score_documents(docs: DataFrame, learn: F.Column, key: str = "doc_id", text:
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias(LEARN))
     blocks, n = in_blocks(rows, "text", block_bytes)
+    blocks = kept(blocks, n)
 
     def state(table: pa.Table) -> pa.Table:
         tokens, first = _tokens(*word_codes(table, "text", lower=True))
@@ -185,6 +186,7 @@ def score_documents(docs: DataFrame, learn: F.Column, key: str = "doc_id", text:
     labelled = to_arrow_schema(kinds)
     given = answers.select("shard", "block", "counts", "signs").groupBy("block")
     documents = written(blocks.groupBy(BLOCK).cogroup(given).applyInArrow(label, kinds), "word-classes")
+    blocks.unpersist()
 
     def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(k**3, dtype=np.int64)

@@ -21,6 +21,7 @@ from fieldwatch.llm import (
 )
 from fieldwatch.llm.merges import Counter, Encoder, Merges
 from fieldwatch.llm.pieces import tokenizer_file
+from fieldwatch.llm.store import written
 
 WORD = r"[^\x20\x09-\x0D]+"
 LONG_MAX = 2**63 - 1
@@ -213,6 +214,24 @@ def test_language_model(docs, rows):
     assert all(r.score < 0 for r in got)
 
 
+def test_language_model_deals_out_the_texts_once(spark, docs, monkeypatch):
+    plans = {}
+
+    def planned(df, purpose):
+        found = written(df, purpose)
+        plans[purpose] = df.select("*")._jdf.queryExecution().executedPlan().toString()
+        return found
+
+    monkeypatch.setattr(language_model, "written", planned)
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    scored = language_model.score_documents(docs, F.lit(True), block_bytes=2000)
+    assert set(plans) == {"word-counts", "word-classes"}
+    for plan in plans.values():  # both passes read the kept texts, and neither shuffles them again
+        assert "InMemoryTableScan" in plan and not re.search(r"hashpartitioning\(block__.*ENSURE_REQUIREMENTS", plan)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+    assert scored.count() == docs.count()
+
+
 def test_language_model_learns_an_order_that_frequencies_miss():
     counts = np.zeros((4, 4, 4))
     for k in range(4):
