Alerting stream: don't read the topic again to note what was handled

Symptom: alert_stream read the topic's records, raw messages included, twice in the first micro-batch and three times in later ones, and the shuffle that removes copies carried all raw messages.
Evidence: on 827,214 records in one micro-batch it read 1,978,770 rows and shuffled 163 MB; a whole scan of the topic only noted which offsets were handled.
Fix: the handled offsets come from the parsed records that are kept anyway, raw key and value stay only with rejected records, which need them, and alerts are read with their known columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1393 -> 1136 s, shuffle 1.66 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 9.31 -> 4.32 GB, longest task 48 -> 36 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 4132 -> 3730 s, shuffle 9.95 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 51.95 -> 25.85 GB, longest task 50 -> 48 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 1182 -> 1090 s, shuffle 1.66 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 9.31 -> 4.32 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -18,6 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldwatch.functions.classify import is_alert
@@ -33,11 +34,29 @@ from fieldwatch.streaming.handled import HandledRecords
 Trigger = dict[str, object]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
+#: Columns of the alerts that ``start_alerts`` writes.
+ALERT = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("animalType", T.StringType()),
+        T.StructField("injuryIndex", T.DoubleType()),
+        T.StructField("message", T.StringType()),
+    ]
+)
+
 
 def _parsed(records: DataFrame, batch_id: int, handled: HandledRecords | None, keep: tuple[str, ...] = ()) -> DataFrame:
-    """A micro-batch's records that are new, each once, parsed and kept for several uses."""
+    """A micro-batch's records that are new, each once, parsed and kept for several uses.
+
+    The envelope columns ``keep`` are for the reject sink, so only rejected records carry them.
+    """
     fresh = handled.new(records, batch_id) if handled else records
-    return parse_records(fresh, keep).dropDuplicates(RECORD_KEY).persist()
+    parsed = parse_records(fresh, keep)
+    if keep:
+        parsed = parsed.withColumns({c: F.when(~F.col("accepted"), F.col(c)) for c in keep})
+    return parsed.dropDuplicates(RECORD_KEY).persist()
 
 
 def _rejects(batch: DataFrame) -> DataFrame:
@@ -85,10 +104,10 @@ def start_alerts(
         write_once(valid.select("partition", "offset", F.lit(batch_id).cast("long").alias("batch_id"), lines), folder("audit"))
         alerts = valid.where(is_alert()).select("partition", "offset", "id", "animalType", "injuryIndex", alert_message().alias("message"))
         write_once(alerts, folder("alerts"))
-        sent = delivery.deliver(records.sparkSession.read.parquet(folder("alerts")), sender)
+        sent = delivery.deliver(records.sparkSession.read.schema(ALERT).parquet(folder("alerts")), sender)
         write_once(delivery.outbox_rows(sent, batch_id).drop("batch_id"), folder("outbox"))
         if handled:
-            handled.add(records, batch_id)
+            handled.add(batch, batch_id)
         batch.unpersist()
 
     return _start(stream, checkpoint, trigger or {"processingTime": "1 second"}, handle)
@@ -96,9 +115,7 @@ def start_alerts(
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
     """Alerts written by ``start_alerts`` (one row per alerting record)."""
-    return spark.read.parquet(os.path.join(out, "alerts")).select(
-        "partition", "offset", "id", "animalType", "injuryIndex", "message"
-    )
+    return spark.read.schema(ALERT).parquet(os.path.join(out, "alerts")).select(*ALERT.fieldNames())
 
 
 # ------------------------------------------------------------------------- archive
